@@ -14,7 +14,13 @@ from ledgerflow import tables as t
 from ledgerflow.operators import audits, reports
 from ledgerflow.operators.enrich import union_sources
 from ledgerflow.operators.gate import quarantine_rows, verdict_report, with_verdict
-from ledgerflow.sources.feeds import feed_paths, header_report, parquet_columns
+from ledgerflow.plans import runs
+from ledgerflow.plans.backfill import run_backfill
+from ledgerflow.plans.batch import dataset_counts, read_commissions, read_gold, read_quarantine, read_silver, run_batch
+from ledgerflow.schema import FEED_CSV_COLUMNS
+from ledgerflow.session import fresh_dir
+from ledgerflow.sources.csv_files import export_csv, read_csv_text
+from ledgerflow.sources.feeds import feed_paths, header_report, parquet_columns, read_feed_parquet, read_feeds
 
 # Run parameters of the standard daily job.
 RUN_DATE = "2026-01-05"
@@ -157,3 +163,79 @@ def overwrite_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_revalidation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored silver rows that break a quality rule."""
     return audits.silver_revalidation(with_verdict(t.table(spark, tables_dir, "silver_archive")))
+
+
+# Jobs that write datasets. Each writes below a fresh folder of the session's
+# shared folder and returns what it reads back, so the result shows the state
+# the sinks leave behind.
+
+
+def _feeds(spark: SparkSession, tables_dir: str):
+    return read_feeds(spark, tables_dir)
+
+
+def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full batch run into an empty root: rows read back from each of its six datasets."""
+    layout = run_batch(_feeds(spark, tables_dir), fresh_dir(spark, "medallion_run"), RUN_DATE, COMMISSION_RATE)
+    return dataset_counts(spark, layout, t.SOURCES)
+
+
+def rerun_same_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full batch run twice on the same date into one root: rows read back per dataset."""
+    layout = runs.rerun(_feeds(spark, tables_dir), fresh_dir(spark, "rerun_same_day"), RUN_DATE, COMMISSION_RATE)
+    return dataset_counts(spark, layout, t.SOURCES)
+
+
+def quarantine_append_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine after two runs on different dates append their rejected rows."""
+    layout = runs.quarantine_runs(_feeds(spark, tables_dir), fresh_dir(spark, "quarantine_twice"), [RUN_DATE, "2026-01-06"])
+    return read_quarantine(spark, layout)
+
+
+def consolidated_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per stored month of gold consolidated after one run into an empty root."""
+    layout = run_batch(_feeds(spark, tables_dir), fresh_dir(spark, "consolidated_partitions"), RUN_DATE, COMMISSION_RATE)
+    return runs.partition_sizes(read_gold(spark, layout))
+
+
+def _run_over_archive(spark: SparkSession, tables_dir: str, label: str):
+    archive = t.table(spark, tables_dir, "silver_archive")
+    return runs.run_over_archive(_feeds(spark, tables_dir), archive, fresh_dir(spark, label), RUN_DATE, COMMISSION_RATE)
+
+
+def silver_month_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both silver datasets after this run's month overwrite on top of the stored archive."""
+    layout = _run_over_archive(spark, tables_dir, "silver_month_overwrite")
+    return union_sources(*[read_silver(spark, layout, s) for s in t.SOURCES])
+
+
+def consolidated_month_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold consolidated after this run's month overwrite on top of a prior state built from the archive."""
+    return read_gold(spark, _run_over_archive(spark, tables_dir, "consolidated_month_overwrite"))
+
+
+def stored_consolidated_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly P&L a dashboard computes from the stored gold consolidated dataset after this run."""
+    return runs.stored_pnl(spark, _run_over_archive(spark, tables_dir, "stored_consolidated_pnl"))
+
+
+def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commission snapshots after three runs: both feeds on day 1, retail then both feeds on day 2."""
+    feeds = _feeds(spark, tables_dir)
+    series = [(feeds, RUN_DATE), ({"retail": feeds["retail"]}, "2026-01-06"), (feeds, "2026-01-06")]
+    layout = runs.snapshot_series(series, fresh_dir(spark, "snapshot_history"), COMMISSION_RATE)
+    return read_commissions(spark, layout)
+
+
+def daily_incremental_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final silver state of one run per UTC arrival day, in day order, from an empty root."""
+    layout = run_backfill(_feeds(spark, tables_dir), fresh_dir(spark, "daily_runs"), COMMISSION_RATE)
+    return union_sources(*[read_silver(spark, layout, s) for s in t.SOURCES])
+
+
+def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """feed_tech's CSV columns and file name exported as CSV and read back as text."""
+    path = fresh_dir(spark, "csv_export")
+    columns = [*FEED_CSV_COLUMNS, "arquivo"]
+    export_csv(read_feed_parquet(spark, feed_paths(tables_dir)["tech"]).select(*columns), path)
+    return read_csv_text(spark, path).select(*columns)

@@ -24,10 +24,19 @@ from ledgerflow.schema import (
 
 
 def scan_null_tokens(text: DataFrame, source: str) -> DataFrame:
-    """One source's text rows tagged with ``fonte``, null tokens turned into nulls, nothing cast."""
+    """One source's text rows tagged with ``fonte``, null tokens turned into nulls, nothing cast.
+
+    A CSV column the file lacks is null; the batch run checks beforehand
+    that every column it needs is present.
+    """
+    present = set(text.columns)
+
+    def field(c: str):
+        return null_tokens_to_null(F.col(c)) if c in present else F.lit(None).cast("string")
+
     return text.select(
         F.lit(source).alias(SOURCE_COLUMN),
-        *[null_tokens_to_null(F.col(c)).alias(c) for c in FEED_CSV_COLUMNS],
+        *[field(c).alias(c) for c in FEED_CSV_COLUMNS],
         *[F.col(c) for c in DELIVERY_COLUMNS],
     )
 

@@ -22,40 +22,56 @@ def _keyed(gold: DataFrame, keys: list[str]) -> DataFrame:
     return gold.dropna(how="any", subset=keys)
 
 
-def seller_sales(gold: DataFrame) -> DataFrame:
-    """Per seller and unit: sum of stated totals and number of rows."""
+def seller_sales(gold: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per seller and unit (and per ``by`` columns): sum of stated totals and number of rows."""
     keys = ["id_vendedor", "holding"]
     return (
         _keyed(gold, keys)
-        .groupBy(*keys)
+        .groupBy(*by, *keys)
         .agg(exact_sum("valor_total_transacao").alias("venda_bruta_total"), F.count(F.lit(1)).alias("quantidade_pedidos"))
     )
 
 
-def seller_commissions(gold: DataFrame, run_date: str, rate: float = DEFAULT_COMMISSION_RATE) -> DataFrame:
-    """Seller sales with ``comissao_pagar`` = gross sales x rate, unrounded, stamped with the run date."""
-    return seller_sales(gold).select(
+def _stamp(run_date: str | None, batch: str | None) -> F.Column:
+    return F.col(batch) if batch else F.lit(run_date)
+
+
+def seller_commissions(
+    gold: DataFrame, run_date: str | None, rate: float = DEFAULT_COMMISSION_RATE, batch: str | None = None
+) -> DataFrame:
+    """Seller sales with ``comissao_pagar`` = gross sales x rate, unrounded, stamped with the run date.
+
+    With ``batch`` naming a column, one report per value of that column is
+    computed in the same aggregation and stamped with that value instead.
+    """
+    by = (batch,) if batch else ()
+    return seller_sales(gold, by).select(
         "id_vendedor",
         "holding",
         "venda_bruta_total",
         "quantidade_pedidos",
         (F.col("venda_bruta_total") * F.lit(rate)).alias("comissao_pagar"),
-        F.lit(run_date).alias("execution_date"),
+        _stamp(run_date, batch).alias("execution_date"),
     )
 
 
-def monthly_pnl(gold: DataFrame, run_date: str) -> DataFrame:
-    """Per unit and sale month: revenue, line cost and gross margin, stamped with the run date."""
+def monthly_pnl(gold: DataFrame, run_date: str | None, batch: str | None = None) -> DataFrame:
+    """Per unit and sale month: revenue, line cost and gross margin, stamped with the run date.
+
+    ``batch`` works as in :func:`seller_commissions`.
+    """
     keys = ["holding", "ano", "mes"]
+    by = (batch,) if batch else ()
     return (
         _keyed(gold, keys)
-        .groupBy(*keys)
+        .groupBy(*by, *keys)
         .agg(
             exact_sum("valor_total_transacao").alias("receita_total"),
             exact_sum("custo_total").alias("custo_total"),
             exact_sum("margem_bruta_valor").alias("margem_bruta_consolidada"),
         )
-        .withColumn("execution_date", F.lit(run_date))
+        .select(*keys, "receita_total", "custo_total", "margem_bruta_consolidada",
+                _stamp(run_date, batch).alias("execution_date"))
     )
 
 
