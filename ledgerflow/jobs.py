@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import tables as t
-from ledgerflow.operators import audits, reports
+from pyspark.sql import functions as F
+
+from ledgerflow.operators import audits, reports, synthetic
 from ledgerflow.operators.enrich import union_sources
 from ledgerflow.operators.gate import quarantine_rows, verdict_report, with_verdict
 from ledgerflow.plans import runs
@@ -20,7 +22,7 @@ from ledgerflow.plans.batch import dataset_counts, read_commissions, read_gold,
 from ledgerflow.schema import FEED_CSV_COLUMNS
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources.csv_files import export_csv, read_csv_text
-from ledgerflow.sources.feeds import feed_paths, header_report, parquet_columns, read_feed_parquet, read_feeds
+from ledgerflow.sources.feeds import feed_paths, header_report, parquet_columns, read_feed_csv, read_feed_parquet, read_feeds
 
 # Run parameters of the standard daily job.
 RUN_DATE = "2026-01-05"
@@ -239,3 +241,58 @@ def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = [*FEED_CSV_COLUMNS, "arquivo"]
     export_csv(read_feed_parquet(spark, feed_paths(tables_dir)["tech"]).select(*columns), path)
     return read_csv_text(spark, path).select(*columns)
+
+
+# Synthetic data: the generator and the fault injector, and the load test
+# that runs the whole batch job on generated CSV feeds.
+
+GENERATOR_SEED = 42
+GENERATOR_START = "2025-01-01"
+GENERATOR_END = "2025-12-31"
+# Business unit of each source, as the catalog and the roster name it.
+SOURCE_UNITS = {"tech": "ZENTA TECH", "retail": "ZENTA VAREJO"}
+
+
+def generate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One million seeded, fault-free retail sales drawn from the catalog and the seller roster."""
+    return synthetic.generate_transactions(
+        spark,
+        t.table(spark, tables_dir, "product_catalog"),
+        t.table(spark, tables_dir, "seller_roster"),
+        SOURCE_UNITS["retail"],
+        1_000_000,
+        GENERATOR_START,
+        GENERATOR_END,
+        GENERATOR_SEED,
+    )
+
+
+def inject_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean rows of both feeds with the three faults injected at their rates, seed 42."""
+    return synthetic.inject_faults(t.clean(spark, tables_dir), GENERATOR_SEED)
+
+
+def fault_injection_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per injected fault: rows carrying it and rows the gate rejects."""
+    faulted = synthetic.inject_faults(t.clean(spark, tables_dir), GENERATOR_SEED)
+    return synthetic.fault_audit(with_verdict(faulted))
+
+
+def generated_feed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate both units' feeds with faults, export them as CSV and run the batch job on them."""
+    catalog = t.table(spark, tables_dir, "product_catalog")
+    roster = t.table(spark, tables_dir, "seller_roster")
+    root = fresh_dir(spark, "generated_feed_run")
+    sizes = {"tech": 400_000, "retail": 800_000}
+    texts = {}
+    for source, n in sizes.items():
+        sales = synthetic.generate_transactions(
+            spark, catalog, roster, SOURCE_UNITS[source], n, GENERATOR_START, GENERATOR_END, GENERATOR_SEED
+        )
+        faulted = synthetic.inject_faults(sales, GENERATOR_SEED, key=F.col("id_transacao")).drop("falha_injetada")
+        faulted = faulted.withColumn("data", F.date_format("data", "yyyy-MM-dd"))
+        landing = f"{root}/landing/{source}"
+        export_csv(faulted, landing)
+        texts[source] = read_feed_csv(spark, landing)
+    layout = run_batch(texts, f"{root}/lake", RUN_DATE, COMMISSION_RATE)
+    return dataset_counts(spark, layout, t.SOURCES)
