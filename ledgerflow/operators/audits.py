@@ -14,7 +14,7 @@ from ledgerflow.functions.casting import lenient_double, lenient_timestamp_ntz
 from ledgerflow.operators.enrich import SILVER_BUILD_SQL
 from ledgerflow.operators.gate import BRONZE_VERDICT_SQL, QUALITY_GATE_SQL, verdict_sql
 from ledgerflow.operators.ingest import NULL_TOKEN_SCAN_SQL, date_cast_sql, numeric_cast_sql
-from ledgerflow.schema import CAST_COLUMNS, NUMERIC_COLUMNS, RULE_NAMES, SILVER_COLUMNS
+from ledgerflow.schema import CAST_COLUMNS, NUMERIC_COLUMNS, RULE_NAMES, RUN_COLUMNS, SILVER_COLUMNS
 
 
 def _count_if(cond) -> F.Column:
@@ -288,3 +288,17 @@ SELECT fonte, holding, id_transacao, timestamp, id_cliente, cpf_cliente, nome_cl
 FROM ({verdict_sql('SELECT * FROM silver_archive')}) AS v
 WHERE rejeitada
 """
+
+
+def _header_check_sql(source: str, table: str) -> str:
+    required = ", ".join(f"({i}, '{c}')" for i, c in enumerate(RUN_COLUMNS))
+    return f"""
+SELECT '{source}' AS fonte,
+       coalesce(list(r.name ORDER BY r.pos) FILTER (WHERE c.column_name IS NULL), []) AS faltando
+FROM (VALUES {required}) AS r(pos, name)
+LEFT JOIN (SELECT column_name FROM information_schema.columns WHERE table_name = '{table}') AS c
+  ON c.column_name = r.name
+"""
+
+
+HEADER_SCHEMA_CHECK_SQL = _header_check_sql("tech", "feed_tech") + " UNION ALL " + _header_check_sql("retail", "feed_retail")
