@@ -26,8 +26,10 @@ def local_session(cores: int = 8, app: str = "ledgerflow") -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test, a fresh temporary folder
-    is created and registered as the checkpoint directory.
+    When the session names none and runs in local mode, as in a test, a fresh
+    temporary folder is created and registered as the checkpoint directory.
+    On a cluster a machine-local folder would be invisible to the executors,
+    so a missing setting is an error there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -35,6 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     base = tempfile.mkdtemp(prefix="ledgerflow-")
     spark.sparkContext.setCheckpointDir(base)
     return base
