@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow import tables as t
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import audits, reports, synthetic
+from ledgerflow.operators import audits, lookups, reports, synthetic
 from ledgerflow.operators.enrich import union_sources
 from ledgerflow.operators.gate import quarantine_rows, verdict_report, with_verdict
 from ledgerflow.plans import runs
@@ -147,6 +147,21 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.report_reconciliation(t.gold(spark, tables_dir))
 
 
+def monthly_pnl_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly P&L with the previous calendar month's revenue and margin and the change from it."""
+    return reports.monthly_pnl_change(reports.monthly_pnl(t.gold(spark, tables_dir), RUN_DATE))
+
+
+def seller_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per credited seller and unit: roster status and sales dated before the seller's start date."""
+    return lookups.seller_activity(t.gold(spark, tables_dir), t.table(spark, tables_dir, "seller_roster"))
+
+
+def catalog_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and unit as sold: catalog status and sales priced or costed off the catalog."""
+    return lookups.catalog_price_drift(t.gold(spark, tables_dir), t.table(spark, tables_dir, "product_catalog"))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows delivered in a later month than their sale month."""
     return audits.late_arrivals(t.silver(spark, tables_dir))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.calendar import month_index
 from ledgerflow.functions.money import exact_sum
 from ledgerflow.operators.enrich import GOLD_CONSOLIDATED_SQL
 
@@ -124,6 +125,37 @@ def report_key_order(pnl: DataFrame) -> DataFrame:
     return pnl.withColumn("posicao", F.row_number().over(order).cast("bigint")).orderBy("posicao")
 
 
+def monthly_pnl_change(pnl: DataFrame) -> DataFrame:
+    """The monthly P&L with the previous calendar month's revenue and margin and the change from it.
+
+    The previous month is the calendar month before, not the previous row:
+    when a unit has no sales in that month its values and the changes are
+    null. ``variacao_receita_pct`` is the revenue change in percent of the
+    previous revenue, null when that is null or zero. The window runs over
+    the P&L, one row per unit and month, so it stays small at any volume.
+    """
+    order = Window.partitionBy("holding").orderBy("ano", "mes")
+    idx = month_index(F.col("ano"), F.col("mes"))
+    adjacent = F.lag(idx).over(order) == idx - 1
+
+    def previous(name: str) -> F.Column:
+        return F.when(adjacent, F.lag(name).over(order))
+
+    with_previous = pnl.select(
+        "holding", "ano", "mes", "receita_total", "custo_total", "margem_bruta_consolidada",
+        previous("receita_total").alias("receita_mes_anterior"),
+        previous("margem_bruta_consolidada").alias("margem_mes_anterior"),
+    )
+    prior = F.col("receita_mes_anterior")
+    return with_previous.withColumns(
+        {
+            "variacao_receita": F.col("receita_total") - prior,
+            "variacao_margem": F.col("margem_bruta_consolidada") - F.col("margem_mes_anterior"),
+            "variacao_receita_pct": F.when(prior != 0, (F.col("receita_total") - prior) / prior * 100),
+        }
+    )
+
+
 def report_reconciliation(gold: DataFrame) -> DataFrame:
     """Per unit: revenue of the detail, of rows with a seller and of dated rows, in one pass."""
     total = F.col("valor_total_transacao")
@@ -200,3 +232,15 @@ FROM ({GOLD_CONSOLIDATED_SQL}) AS gold
 WHERE holding IS NOT NULL
 GROUP BY holding
 """
+
+MONTHLY_PNL_CHANGE_SQL = f"""
+SELECT p.holding, p.ano, p.mes, p.receita_total, p.custo_total, p.margem_bruta_consolidada,
+       q.receita_total AS receita_mes_anterior, q.margem_bruta_consolidada AS margem_mes_anterior,
+       p.receita_total - q.receita_total AS variacao_receita,
+       p.margem_bruta_consolidada - q.margem_bruta_consolidada AS variacao_margem,
+       CASE WHEN q.receita_total <> 0 THEN (p.receita_total - q.receita_total) / q.receita_total * 100 END
+         AS variacao_receita_pct
+FROM ({MONTHLY_PNL_SQL}) AS p
+LEFT JOIN ({MONTHLY_PNL_SQL}) AS q
+  ON q.holding = p.holding AND q.ano * 12 + q.mes = p.ano * 12 + p.mes - 1
+"""
