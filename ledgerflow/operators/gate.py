@@ -9,9 +9,10 @@ defaults.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.rules import computed_total, default_rules, failed_rule_names
@@ -26,21 +27,37 @@ def flag_columns(rules: Mapping[str, Column]) -> list[str]:
     return [FLAG_PREFIX + name for name in rules]
 
 
-def with_verdict(df: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:
-    """Adds ``valor_calculado``, one ``falha_<rule>`` flag per rule, ``failed_rules`` and ``rejeitada``."""
+def with_verdict(
+    df: DataFrame, rules: Mapping[str, Column] | None = None, metrics: str | Observation | None = None
+) -> DataFrame:
+    """Adds ``valor_calculado``, one ``falha_<rule>`` flag per rule, ``failed_rules`` and ``rejeitada``.
+
+    The gate also publishes ``linhas`` (rows seen) and ``rejeitadas`` (rows
+    rejected) as observed metrics of whatever action runs over it, under
+    ``metrics``: an ``Observation`` to read after a batch action, or a name
+    that streaming progress reports carry; by default a fresh unique name.
+    The observation also keeps the optimizer from copying the casts and
+    rules into every filter placed after the gate, so each row is cast and
+    judged once, however many filters read the verdict.
+    """
     rules = dict(rules or default_rules())
     flagged = df.withColumns({FLAG_PREFIX + name: F.coalesce(rule, F.lit(False)) for name, rule in rules.items()})
     flags = {name: F.col(FLAG_PREFIX + name) for name in rules}
     any_failed = F.lit(False)
     for flag in flags.values():
         any_failed = any_failed | flag
-    return flagged.withColumns(
+    verdict = flagged.withColumns(
         {
             "valor_calculado": computed_total(),
             "failed_rules": failed_rule_names(flags),
             "rejeitada": any_failed,
         }
     )
+    return verdict.observe(
+        metrics or f"quality_gate_{uuid.uuid4().hex}",
+        F.count(F.lit(1)).alias("linhas"),
+        F.count_if(F.col("rejeitada")).alias("rejeitadas"),
+    )
 
 
 def drop_verdict(df: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:

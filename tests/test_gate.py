@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from edge_rows import EXPECTED_FAILURES, write_edge_csv
@@ -111,3 +112,16 @@ def test_nan_in_typed_input_counts_as_missing(spark):
     )
     rows = {r.id_transacao: list(r.failed_rules) for r in with_verdict(df).collect()}
     assert rows == {"N1": ["required"], "N2": ["required"]}
+
+
+def test_gate_reports_rows_and_rejects_as_observed_metrics(spark):
+    observation = Observation("gate_fixture")
+    clean = clean_rows(with_verdict(typed_fixture(spark), metrics=observation))
+    assert ids(clean) == ["TRX-001"]
+    assert observation.get == {"linhas": 4, "rejeitadas": 3}
+
+
+def test_each_gate_gets_its_own_metrics_name(spark):
+    left = clean_rows(with_verdict(typed_fixture(spark)))
+    right = rejected_rows(with_verdict(typed_fixture(spark)))
+    assert left.unionByName(right, allowMissingColumns=True).count() == 4
