@@ -80,8 +80,12 @@ def run_backfill(
         gold = with_margin(silver)
         write_gold(latest_batch_rows(gold, ["ano", "mes"]).select(*GOLD_COLUMNS), layout)
 
-        write_snapshot(seller_commissions(gold, None, rate, batch=BATCH_COLUMN), layout.gold_commissions)
-        write_snapshot(monthly_pnl(gold, None, batch=BATCH_COLUMN), layout.gold_pnl)
+        # One snapshot per batch date: hundreds of small partitions, written
+        # by as many tasks as there are dates, up to the shuffle width.
+        batches = verdict.select(BATCH_COLUMN).distinct().count()
+        tasks = max(1, min(batches, int(verdict.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        write_snapshot(seller_commissions(gold, None, rate, batch=BATCH_COLUMN), layout.gold_commissions, tasks)
+        write_snapshot(monthly_pnl(gold, None, batch=BATCH_COLUMN), layout.gold_pnl, tasks)
     finally:
         verdict.unpersist()
     return layout

@@ -90,9 +90,13 @@ def write_gold(gold: DataFrame, layout: Layout) -> None:
     overwrite_partitions(gold, layout.gold_consolidated, CALENDAR_COLUMNS)
 
 
-def write_snapshot(report: DataFrame, path: str) -> None:
-    """Store a report as the snapshot of its execution_date; other dates stay."""
-    overwrite_partitions(report, path, SNAPSHOT_PARTITIONS)
+def write_snapshot(report: DataFrame, path: str, tasks: int | None = None) -> None:
+    """Store a report as the snapshot of its execution_date; other dates stay.
+
+    ``tasks`` spreads many dates over that many writing tasks (see
+    :func:`overwrite_partitions`).
+    """
+    overwrite_partitions(report, path, SNAPSHOT_PARTITIONS, tasks)
 
 
 def run_batch(

@@ -20,14 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _rebalanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+def _rebalanced(df: DataFrame, partition_cols: Sequence[str], tasks: int | None = None) -> DataFrame:
+    if tasks:
+        return df.repartition(tasks, *partition_cols)
     return df.hint("rebalance", *partition_cols)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace exactly the partitions of ``path`` that occur in ``df``; a null value is a partition of its own."""
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], tasks: int | None = None) -> None:
+    """Replace exactly the partitions of ``path`` that occur in ``df``; a null value is a partition of its own.
+
+    ``tasks`` is for tables with few rows per partition value but many
+    values, such as report snapshots of a backfill: the rows are hashed on
+    the partition columns into that many tasks, which adaptive execution
+    keeps apart, so the one file per value is written by many tasks at once
+    rather than all by one merged task. Each value still goes to one task,
+    so this only suits tables whose partitions are small.
+    """
     (
-        _rebalanced(df, partition_cols)
+        _rebalanced(df, partition_cols, tasks)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
