@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import exact_sum_state
 from ledgerflow.operators.enrich import GOLD_CONSOLIDATED_SQL
 
-# A roster or catalog joined by broadcast must stay below this many rows;
+# A roster or catalog joined by broadcast must stay below this many rows,
+# about 10 MB at some 100 bytes per row (Spark's default broadcast size);
 # a larger one is joined with a shuffle on its key instead.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 100_000
 
 # Two money values differ when they are this far apart or more: half a cent.
 PRICE_TOLERANCE = 0.005

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.rules import expected_total
+from ledgerflow.operators.lookups import BROADCAST_MAX_ROWS
 from ledgerflow.schema import FEED_CSV_COLUMNS
 
 # Payment method codes used by the business units' feeds.
@@ -28,10 +29,6 @@ OTHER_RANGE = (1000, 9000)
 # multiplied by 1.5, the unit cost removed, price and total both negated.
 FAULT_RATES = {"total": 0.02, "custo": 0.01, "negativo": 0.005}
 
-# A dimension joined by broadcast must stay below this many rows; a larger
-# one is joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 1_000_000
-
 _TWO_53 = 9007199254740992
 
 
