@@ -7,6 +7,8 @@ the row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,9 +24,18 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
-def null_tokens_to_null(col: Column) -> Column:
-    """The value, or null when it is empty or one of the null tokens as a whole."""
-    return F.when(col.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(col)
+def null_token_literals() -> list[Column]:
+    """The null tokens as literal columns, built once and shared by every column a scan cleans."""
+    return [F.lit(token) for token in NULL_TOKENS]
+
+
+def null_tokens_to_null(col: Column, tokens: Sequence[Column] | None = None) -> Column:
+    """The value, or null when it is empty or one of the null tokens as a whole.
+
+    ``tokens`` are the literals of :func:`null_token_literals`; passing them
+    saves building them again for each of many columns.
+    """
+    return F.when(col.isin(*(tokens or null_token_literals())), F.lit(None).cast("string")).otherwise(col)
 
 
 def lenient_double(text: Column) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.casting import lenient_double, lenient_timestamp_ntz, null_tokens_to_null
+from ledgerflow.functions.casting import lenient_double, lenient_timestamp_ntz, null_token_literals, null_tokens_to_null
 from ledgerflow.schema import (
     DATE_COLUMN,
     DELIVERY_COLUMNS,
@@ -30,9 +30,11 @@ def scan_null_tokens(text: DataFrame, source: str) -> DataFrame:
     that every column it needs is present.
     """
     present = set(text.columns)
+    tokens = null_token_literals()
+    missing = F.lit(None).cast("string")
 
     def field(c: str):
-        return null_tokens_to_null(F.col(c)) if c in present else F.lit(None).cast("string")
+        return null_tokens_to_null(F.col(c), tokens) if c in present else missing
 
     return text.select(
         F.lit(source).alias(SOURCE_COLUMN),
