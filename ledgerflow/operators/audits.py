@@ -156,7 +156,9 @@ def duplicate_transactions(clean: DataFrame) -> DataFrame:
         .agg(
             F.sum("n").cast("bigint").alias("ocorrencias"),
             F.count(F.lit(1)).alias("versoes"),
-            F.count_distinct("fonte").alias("fontes"),
+            # At most one entry per source feed, so the set stays small, and
+            # unlike a distinct count it needs no extra shuffle by (id, source).
+            F.size(F.collect_set("fonte")).cast("bigint").alias("fontes"),
         )
         .filter(F.col("ocorrencias") > 1)
     )
