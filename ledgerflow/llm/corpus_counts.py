@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -74,28 +75,43 @@ class Keys:
         low = keys & np.uint64((1 << 8 * self.width) - 1)
         return low | (keys >> np.uint64(64 - self.bits) << np.uint64(8 * self.width)) if self.bits else low
 
-    def asked(self, batch: int, kind: int) -> Iterable[tuple[int, int, int, bytes, bytes]]:
-        """For each shard the keys of this batch: (batch, kind, shard, keys, counts)."""
+    def segments(self) -> np.ndarray:
+        """Where the keys of each shard start, and their end."""
         shift = np.uint64((64 if self.width == 8 else 8 * self.width + self.bits) - self.bits)
         shard = self.keys >> shift if self.bits else np.zeros(len(self.keys), np.uint64)
-        ends = np.searchsorted(shard, np.arange(self.shards + 1, dtype=np.uint64))
+        return np.searchsorted(shard, np.arange(self.shards + 1, dtype=np.uint64))
+
+    def asked(self, batch: int, kind: int) -> Iterable[tuple[int, int, int, bytes, bytes]]:
+        """For each shard the keys of this batch: (batch, kind, shard, keys, counts)."""
+        ends = self.segments()
         for k, (start, end) in enumerate(zip(ends, ends[1:], strict=False)):
             if start < end:
                 low = np.ascontiguousarray(self.keys[start:end]).view(np.uint8).reshape(-1, 8)[:, : self.width]
-                yield batch, kind, k, low.tobytes(), self.counts[start:end].astype(np.uint32).tobytes()
+                yield batch, kind, k, low.tobytes(), planes(self.counts[start:end])
 
     def totals(self, answers: pa.Table, kind: int) -> np.ndarray:
-        """The corpus-wide count of each key: the shard's answer, or the batch's own count where no other batch has the key."""
-        totals = self.counts.copy()
+        """The corpus-wide count of each key: the shard's answer, or the batch's own count where no other batch has the key.
+
+        An answer marks the keys, in the order they were asked, whose totals it holds.
+        """
+        totals, ends = self.counts.copy(), self.segments()
         for row in answers.to_pylist():
             if row["kind"] == kind:
-                keys = wide(row["keys"], self.width)
-                if self.width < 8:
-                    keys |= np.uint64(row["shard"]) << np.uint64(8 * self.width)
-                totals[np.searchsorted(self.keys, keys)] = np.frombuffer(row["counts"], np.int64)
+                start, end = ends[row["shard"]], ends[row["shard"] + 1]
+                shared = np.unpackbits(np.frombuffer(row["keys"], np.uint8), count=end - start).astype(bool)
+                totals[start:end][shared] = whole(row["counts"])
         return totals
 
 
+def planes(counts: np.ndarray) -> bytes:
+    """Counts by byte, all lowest bytes first, so that the zeros of small counts compress to nothing."""
+    return np.ascontiguousarray(counts, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def whole(counts: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(counts, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 ASKED = "batch int, kind int, shard int, keys binary, counts binary"
 
 
@@ -115,42 +131,42 @@ def with_totals(
     docs: DataFrame,
     batches: int,
     widths: dict[int, int],
-    keys_of: Callable[[pa.Table], dict[int, tuple[np.ndarray, np.ndarray | None]]],
-    finish: Callable[[pa.Table, dict[int, tuple[Keys, np.ndarray]]], pa.Table],
+    keys_of: Callable[[pa.Table], tuple[Any, dict[int, tuple[np.ndarray, np.ndarray | None]]]],
+    finish: Callable[[pa.Table, Any, dict[int, tuple[Keys, np.ndarray]]], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Counts keys over all documents and finishes each batch with the totals of its own keys.
 
-    ``docs`` comes from ``batched``. ``keys_of`` gives a batch's keys of each kind with their counts
-    (None: 1 each); ``finish`` gets the batch and, by kind, its ``Keys`` and their totals.
+    ``docs`` comes from ``batched``. ``keys_of`` gives what it has read of a batch, and the batch's keys
+    of each kind with their counts (None: 1 each); ``finish`` gets the batch, what was read and, by
+    kind, the ``Keys`` and their totals.
     """
 
-    def made(batch: pa.Table) -> dict[int, Keys]:
-        return {kind: Keys(*found, batches, widths[kind]) for kind, found in keys_of(batch).items()}
-
     def ask(batch: pa.Table) -> pa.Table:
         number = batch["batch"][0].as_py()
-        return table_of(row for kind, keys in made(batch).items() for row in keys.asked(number, kind))
+        _, found = keys_of(batch)
+        return table_of(row for kind, keys in found.items() for row in Keys(*keys, batches, widths[kind]).asked(number, kind))
 
     def answer(asked: pa.Table) -> pa.Table:
         rows = asked.to_pylist()
         width = widths[rows[0]["kind"]]
         keys = np.concatenate([wide(row["keys"], width) for row in rows])
-        counts = np.concatenate([np.frombuffer(row["counts"], np.uint32) for row in rows]).astype(np.int64)
+        counts = np.concatenate([whole(row["counts"]) for row in rows])
         _, inverse = np.unique(keys, return_inverse=True)
         totals = np.bincount(inverse, counts).astype(np.int64)[inverse]
         told, start = [], 0
         for row in rows:
-            end = start + len(row["counts"]) // 4
+            end = start + len(row["counts"]) // 8
             shared = totals[start:end] > counts[start:end]
             if shared.any():
-                low = keys[start:end][shared].view(np.uint8).reshape(-1, 8)[:, :width]
-                told.append((row["batch"], row["kind"], row["shard"], low.tobytes(), totals[start:end][shared].tobytes()))
+                told.append((row["batch"], row["kind"], row["shard"], np.packbits(shared).tobytes(), planes(totals[start:end][shared])))
             start = end
         return table_of(told)
 
     def done(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(batch, {kind: (keys, keys.totals(answers, kind)) for kind, keys in made(batch).items()})
+        read, found = keys_of(batch)
+        keys = {kind: Keys(*own, batches, widths[kind]) for kind, own in found.items()}
+        return finish(batch, read, {kind: (own, own.totals(answers, kind)) for kind, own in keys.items()})
 
     answers = docs.groupBy("batch").applyInArrow(ask, ASKED).groupBy("kind", "shard").applyInArrow(answer, ASKED)
     return docs.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(done, schema)

@@ -128,13 +128,13 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
         each = [np.append(hashes.of(text), END) for text in texts(batch)]
         return np.concatenate(each), np.concatenate([np.append(END, text[:-1]) for text in each]), np.array([len(text) for text in each])
 
-    def keys_of(batch: pa.Table) -> dict:
+    def keys_of(batch: pa.Table) -> tuple[tuple[np.ndarray, np.ndarray], dict]:
         own, before, lengths = read(batch)
         learned = np.repeat(~batch["held_out"].to_numpy(), lengths)
-        return {0: (own, learned), 1: (mixed(before * np.uint64(0x9E3779B97F4A7C15) + own), learned)}
+        return (own, lengths), {0: (own, learned), 1: (mixed(before * np.uint64(0x9E3779B97F4A7C15) + own), learned)}
 
-    def finish(batch: pa.Table, totals: dict[int, tuple[Keys, np.ndarray]]) -> pa.Table:
-        own, _, lengths = read(batch)
+    def finish(batch: pa.Table, read: tuple[np.ndarray, np.ndarray], totals: dict[int, tuple[Keys, np.ndarray]]) -> pa.Table:
+        own, lengths = read
         (known, counts), (pairs, pair_counts) = totals[0], totals[1]
         end = np.searchsorted(known.keys, END)
         word, starts = known.inverse, np.cumsum(lengths) - lengths

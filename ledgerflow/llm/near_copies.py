@@ -41,19 +41,17 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     not kept.
     """
 
-    def sets_of(batch: pa.Table) -> list[np.ndarray]:
+    def keys_of(batch: pa.Table) -> tuple[list[np.ndarray], dict]:
         words = WordHashes()
-        return [shingle_hashes(words.of(text), width) for text in texts(batch)]
+        sets = [shingle_hashes(words.of(text), width) for text in texts(batch)]
+        return sets, {0: (np.concatenate(sets), None)}
 
-    def keys_of(batch: pa.Table) -> dict:
-        return {0: (np.concatenate([np.zeros(0, np.uint64), *sets_of(batch)]), None)}
-
-    def finish(batch: pa.Table, totals: dict[int, tuple[Keys, np.ndarray]]) -> pa.Table:
+    def finish(batch: pa.Table, sets: list[np.ndarray], totals: dict[int, tuple[Keys, np.ndarray]]) -> pa.Table:
         keys, holders = totals[0]
         rank = np.empty(len(holders), np.int64)
         rank[np.lexsort((keys.keys, holders))] = np.arange(len(holders))
         rows, start = [], 0
-        for shingles in sets_of(batch):
+        for shingles in sets:
             n, own = len(shingles), keys.inverse[start : start + len(shingles)]
             start += n
             if not n:
@@ -115,11 +113,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """
     rows = written(shingle_sets(docs, width, percent), "shingle-sets")
     sets = rows.where("size(tokens) > 0")
-    names = sets.groupBy("set_hash").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.xxhash64("set_hash").alias("node"))
-    first = sets.join(names, "set_hash").where(F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
-    nodes = written(
-        first.select("node", F.col("n_shingles").alias("n"), "prefix_hash", "tokens", "sketch", "shingles").dropDuplicates(["node"]), "nodes"
-    )
+    node = F.xxhash64("set_hash")
+    same = [F.first(name).alias(name) for name in ("prefix_hash", "tokens", "sketch", "shingles")]
+    one_each = sets.groupBy("set_hash").agg(F.first("n_shingles").alias("n"), *same)
+    nodes = written(one_each.select(node.alias("node"), "n", "prefix_hash", "tokens", "sketch", "shingles"), "nodes")
 
     members = nodes.select("node", "n", "prefix_hash")
     groups = members.groupBy("n", "prefix_hash").agg(F.min("node").alias("head"))
@@ -147,8 +144,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     more = links(rest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")), nodes, percent)
     part = components(found.unionByName(more))
 
-    placed_sets = names.select("set_hash", "node").join(part, "node", "left").select("set_hash", F.coalesce("component", "node").alias("part"))
-    named = rows.select("doc_id", "text_hash", "n_shingles", "set_hash").join(placed_sets, "set_hash", "left")
+    named = rows.select("doc_id", "text_hash", "n_shingles", "set_hash", node.alias("node")).join(part.withColumnRenamed("component", "part"), "node", "left")
     own = F.coalesce(F.col("part").cast("string"), "set_hash")
     smallest = named.where("set_hash is not null").groupBy(own.alias("whole")).agg(F.min("doc_id").alias("component_id"))
     return named.withColumn("own", own).join(smallest, F.col("own") == F.col("whole"), "left").select(
