@@ -16,12 +16,13 @@ from ledgerflow.schema import NULL_TOKENS
 
 # Plain decimal or exponent syntax: optional sign, digits with an optional
 # fraction or a leading point, optional exponent. Rejects decimal commas,
-# words, inf and NaN, which Spark's own cast would accept.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# words, inf and NaN, which Spark's own cast would accept. ``\z`` is the very end;
+# ``$`` would also match before a final line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A calendar date, optionally followed by a time of day; the values are
 # checked for being real separately.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def null_token_literals() -> list[Column]:

@@ -15,10 +15,24 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import audits, lookups, reports, synthetic
 from ledgerflow.operators.enrich import union_sources
-from ledgerflow.operators.gate import quarantine_rows, verdict_report, with_verdict
+from ledgerflow.operators.gate import clean_rows, quarantine_rows, verdict_report, with_verdict
+from ledgerflow.operators.ingest import union_all
 from ledgerflow.plans import runs
 from ledgerflow.plans.backfill import run_backfill
-from ledgerflow.plans.batch import dataset_counts, read_commissions, read_gold, read_quarantine, read_silver, run_batch
+from ledgerflow.plans.batch import (
+    Layout,
+    dataset_counts,
+    read_commissions,
+    read_gold,
+    read_pnl,
+    read_quarantine,
+    read_silver,
+    run_batch,
+    write_gold,
+    write_quarantine,
+    write_silver,
+    write_snapshot,
+)
 from ledgerflow.schema import FEED_CSV_COLUMNS
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources.csv_files import export_csv, read_csv_text
@@ -61,19 +75,27 @@ def header_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _fresh_layout(spark: SparkSession, label: str) -> Layout:
+    return Layout(fresh_dir(spark, label))
+
+
 def gate_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per typed row: each rule's outcome, the computed total and the failed rules."""
     return verdict_report(t.verdict(spark, tables_dir))
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean rows of both feeds, columns unchanged."""
-    return t.clean(spark, tables_dir)
+    """The clean rows of both feeds, columns unchanged; the rejected ones go to the quarantine."""
+    verdict = t.verdict(spark, tables_dir)
+    write_quarantine(quarantine_rows(verdict, RUN_DATE), _fresh_layout(spark, "quality_gate"))
+    return clean_rows(verdict)
 
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rejected rows of one run as the quarantine stores them."""
-    return quarantine_rows(t.verdict(spark, tables_dir), RUN_DATE)
+    """The rejected rows of one run, read back from the quarantine they are appended to."""
+    layout = _fresh_layout(spark, "quarantine_rows")
+    write_quarantine(quarantine_rows(t.verdict(spark, tables_dir), RUN_DATE), layout)
+    return read_quarantine(spark, layout)
 
 
 def rule_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,13 +114,18 @@ def file_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows of each source with sale year and month."""
-    return t.silver(spark, tables_dir)
+    """Clean rows of each source with sale year and month, read back from the dataset of each source."""
+    layout = _fresh_layout(spark, "silver_build")
+    for source in t.SOURCES:
+        write_silver(t.silver(spark, tables_dir), layout, source)
+    return union_all([read_silver(spark, layout, source) for source in t.SOURCES])
 
 
 def gold_consolidated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows of all sources stacked, with line cost and gross margin."""
-    return t.gold(spark, tables_dir)
+    """Clean rows of all sources stacked, with line cost and gross margin, as stored by month."""
+    layout = _fresh_layout(spark, "gold_consolidated")
+    write_gold(t.gold(spark, tables_dir), layout)
+    return read_gold(spark, layout)
 
 
 def union_feeds_and_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,13 +135,17 @@ def union_feeds_and_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seller_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per seller and unit: gross sales, number of sales and commission."""
-    return reports.seller_commissions(t.gold(spark, tables_dir), RUN_DATE, COMMISSION_RATE)
+    """Per seller and unit: gross sales, number of sales and commission, as the snapshot of the run date."""
+    layout = _fresh_layout(spark, "seller_commissions")
+    write_snapshot(reports.seller_commissions(t.gold(spark, tables_dir), RUN_DATE, COMMISSION_RATE), layout.gold_commissions)
+    return read_commissions(spark, layout)
 
 
 def monthly_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per unit and sale month: revenue, line cost and gross margin."""
-    return reports.monthly_pnl(t.gold(spark, tables_dir), RUN_DATE)
+    """Per unit and sale month: revenue, line cost and gross margin, as the snapshot of the run date."""
+    layout = _fresh_layout(spark, "monthly_pnl")
+    write_snapshot(reports.monthly_pnl(t.gold(spark, tables_dir), RUN_DATE), layout.gold_pnl)
+    return read_pnl(spark, layout)
 
 
 def daily_finance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import exact_sum_state
+from ledgerflow.functions.money import exact_sum_state, large_sum
 from ledgerflow.operators.enrich import GOLD_CONSOLIDATED_SQL
 
 # A roster or catalog joined by broadcast must stay below this many rows,
@@ -45,7 +45,7 @@ def seller_activity(gold: DataFrame, roster: DataFrame) -> DataFrame:
     daily = (
         gold.dropna(how="any", subset=keys)
         .groupBy(*keys, "data")
-        .agg(F.count(F.lit(1)).alias("n"), exact_sum_state("valor_total_transacao").alias("receita"))
+        .agg(F.count(F.lit(1)).alias("n"), exact_sum_state("valor_total_transacao").alias("receita"), large_sum("valor_total_transacao").alias("alta"))
     )
     staff = roster.select(
         "id_vendedor", F.col("holding").alias("holding_cadastro"), "nome_vendedor", "ativo_desde", F.lit(True).alias("no_cadastro")
@@ -58,9 +58,9 @@ def seller_activity(gold: DataFrame, roster: DataFrame) -> DataFrame:
         joined.groupBy(*keys, "no_cadastro", "holding_cadastro", "nome_vendedor", "ativo_desde")
         .agg(
             F.sum("n").cast("bigint").alias("qtd_vendas"),
-            F.sum("receita").cast("double").alias("receita"),
+            (F.coalesce(F.sum("receita"), F.lit(0)).cast("double") + F.sum("alta")).alias("receita"),
             F.coalesce(F.sum(F.when(early, F.col("n"))), F.lit(0)).cast("bigint").alias("qtd_antes_inicio"),
-            F.coalesce(F.sum(F.when(early, F.col("receita"))), F.lit(0)).cast("double").alias("receita_antes_inicio"),
+            (F.coalesce(F.sum(F.when(early, F.col("receita"))), F.lit(0)).cast("double") + F.coalesce(F.sum(F.when(early, F.col("alta"))), F.lit(0.0))).alias("receita_antes_inicio"),
             F.coalesce(F.sum(F.when(F.col("data").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("qtd_sem_data"),
         )
     )
@@ -98,8 +98,8 @@ def catalog_price_drift(gold: DataFrame, catalog: DataFrame, tolerance: float =
         joined.groupBy(*keys, *listed_columns)
         .agg(
             F.sum("n").cast("bigint").alias("qtd_vendas"),
-            F.coalesce(F.sum(F.when(price_gap >= tolerance, F.col("n"))), F.lit(0)).cast("bigint").alias("qtd_preco_divergente"),
-            F.coalesce(F.sum(F.when(cost_gap >= tolerance, F.col("n"))), F.lit(0)).cast("bigint").alias("qtd_custo_divergente"),
+            F.coalesce(F.sum(F.when(F.round(price_gap, 6) >= tolerance, F.col("n"))), F.lit(0)).cast("bigint").alias("qtd_preco_divergente"),
+            F.coalesce(F.sum(F.when(F.round(cost_gap, 6) >= tolerance, F.col("n"))), F.lit(0)).cast("bigint").alias("qtd_custo_divergente"),
             F.max(price_gap).alias("maior_desvio_preco"),
             F.max(cost_gap).alias("maior_desvio_custo"),
         )
@@ -131,8 +131,8 @@ SELECT g.id_produto, g.holding,
        any_value(c.holding) AS holding_catalogo, any_value(c.item_vendido) AS item_catalogo,
        any_value(c.valor_unitario) AS preco_catalogo, any_value(c.custo_unitario) AS custo_catalogo,
        COUNT(*) AS qtd_vendas,
-       COUNT(*) FILTER (WHERE abs(g.valor_unitario - c.valor_unitario) >= {PRICE_TOLERANCE}) AS qtd_preco_divergente,
-       COUNT(*) FILTER (WHERE abs(g.custo_unitario - c.custo_unitario) >= {PRICE_TOLERANCE}) AS qtd_custo_divergente,
+       COUNT(*) FILTER (WHERE round(abs(g.valor_unitario - c.valor_unitario), 6) >= {PRICE_TOLERANCE}) AS qtd_preco_divergente,
+       COUNT(*) FILTER (WHERE round(abs(g.custo_unitario - c.custo_unitario), 6) >= {PRICE_TOLERANCE}) AS qtd_custo_divergente,
        max(abs(g.valor_unitario - c.valor_unitario)) AS maior_desvio_preco,
        max(abs(g.custo_unitario - c.custo_unitario)) AS maior_desvio_custo
 FROM ({GOLD_CONSOLIDATED_SQL}) AS g

@@ -86,8 +86,9 @@ def generate_transactions(
     base = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
     frequent = uniform(seed, "frequent", rid) < F.lit(FREQUENT_SHARE)
     pool_member = uniform_int(seed, "pool_member", FREQUENT_POOL, rid)
+    # Steps of 17 through the range from a seeded start never meet within a pool of 50.
     pool_value = F.lit(FREQUENT_RANGE[0]) + F.pmod(
-        F.xxhash64(F.lit(seed), F.lit("pool"), pool_member), F.lit(FREQUENT_RANGE[1] - FREQUENT_RANGE[0] + 1)
+        F.pmod(F.xxhash64(F.lit(seed), F.lit("pool")), F.lit(1 << 30)) + pool_member * 17, F.lit(FREQUENT_RANGE[1] - FREQUENT_RANGE[0] + 1)
     )
     other_value = F.lit(OTHER_RANGE[0]) + uniform_int(seed, "customer", OTHER_RANGE[1] - OTHER_RANGE[0] + 1, rid)
     customer = F.when(frequent, pool_value).otherwise(other_value)
@@ -113,7 +114,7 @@ def generate_transactions(
     return joined.select(
         F.lit(unit).alias("holding"),
         _uuid(seed, unit, rid).alias("id_transacao"),
-        F.date_format(F.col("momento"), "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+        F.col("momento").cast("string").alias("timestamp"),
         "id_cliente",
         F.concat(F.substring(cpf, 1, 3), F.lit("."), F.substring(cpf, 4, 3), F.lit("."), F.substring(cpf, 7, 3), F.lit("-"), F.substring(cpf, 10, 2)).alias("cpf_cliente"),
         F.concat(F.lit("Cliente "), F.col("id_cliente")).alias("nome_cliente"),
@@ -141,16 +142,21 @@ def inject_faults(df: DataFrame, seed: int = 42, rates: dict[str, float] | None
     One uniform draw per row picks a band: ``total`` multiplies the stated
     total by 1.5 and rounds to cents, ``custo`` removes the unit cost,
     ``negativo`` negates price and total, which then still reconcile.
-    The draw is keyed on ``key`` (by default the row's content), so
-    identical rows receive the same fault.
+    The draw is keyed on ``key``, by default the row's content and the number
+    of its copy, so identical rows draw independently.
     """
     rates = dict(rates or FAULT_RATES)
-    u = uniform(seed, "fault", key if key is not None else row_key(df))
+    columns = df.columns
+    if key is None:
+        copies = Window.partitionBy("row_key_").orderBy(F.lit(0))
+        df = df.withColumn("row_key_", row_key(df)).withColumn("copy_", F.row_number().over(copies))
+        key = F.xxhash64("row_key_", "copy_")
+    u = uniform(seed, "fault", key)
     t_hi = rates["total"]
     c_hi = t_hi + rates["custo"]
     n_hi = c_hi + rates["negativo"]
     fault = F.when(u < t_hi, F.lit("total")).when(u < c_hi, F.lit("custo")).when(u < n_hi, F.lit("negativo"))
-    tagged = df.withColumn("falha_injetada", fault)
+    tagged = df.withColumn("falha_injetada", fault).select(*columns, "falha_injetada")
 
     def is_(name: str) -> Column:
         return F.col("falha_injetada") == F.lit(name)

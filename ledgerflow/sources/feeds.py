@@ -88,14 +88,15 @@ def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
 def read_feed_csv(
     spark: SparkSession,
     path: str,
-    multi_line: bool = False,
+    multi_line: bool = True,
     mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """CSV files with a header, every column as text, bound by the header's names.
 
     ``arquivo`` comes from the file name and ``recebido_em`` from the file's
     modification time unless the files carry them as columns. ``multi_line``
-    allows quoted line breaks but stops Spark from splitting large files.
+    allows quoted line breaks, which feeds may hold, but stops Spark from splitting
+    a file; turn it off for large files known to have none.
     """
     header = csv_header(spark, path, multi_line)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])

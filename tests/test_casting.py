@@ -75,3 +75,8 @@ def test_other_dates_are_null(spark, text):
 def test_date_type_is_zone_less(spark):
     df = spark.createDataFrame([("2025-01-05",)], "v string").select(lenient_timestamp_ntz(F.col("v")).alias("x"))
     assert df.dtypes == [("x", "timestamp_ntz")]
+
+
+def test_a_line_break_after_a_value_makes_it_unreadable(spark):
+    row = spark.createDataFrame([("12\n", "2025-01-02\n", "2025-01-02 10:11:12\n")], "number string, day string, moment string")
+    assert row.select(lenient_double(F.col("number")), *[lenient_timestamp_ntz(F.col(c)) for c in ("day", "moment")]).first() == (None, None, None)

@@ -12,42 +12,37 @@ from ledgerflow.schema import REJECTION_REASON
 from ledgerflow.sources.feeds import read_feed_csv
 
 
-def typed_fixture(spark):
-    # Already typed rows with integer quantities, as a caller may pass them.
-    return spark.createDataFrame(
-        [
-            ("TRX-001", 100.0, 2, 50.0, 200.0),
-            ("TRX-002", -10.0, 1, 5.0, -10.0),
-            ("TRX-003", 50.0, 3, None, 150.0),
-            ("TRX-004", 200.0, 2, 100.0, 500.0),
-        ],
-        "id_transacao string, valor_unitario double, quantidade bigint, custo_unitario double, valor_total_transacao double",
-    )
-
-
-def ids(df):
-    return sorted(r.id_transacao for r in df.collect())
+# Made up for the test: one sale that passes, and one for each way to fail a rule.
+SALES = {
+    "passes": (12.5, 4, 9.0, 50.0),
+    "price below zero": (-7.0, 3, 2.5, -21.0),
+    "quantity of zero": (7.0, 0, 2.5, 0.0),
+    "no cost": (19.9, 1, None, 19.9),
+    "total off by six cents": (30.0, 2, 11.0, 60.06),
+}
 
 
-def test_negative_price_is_rejected(spark):
-    assert "TRX-002" not in ids(quality_gate(typed_fixture(spark)))
-
-
-def test_missing_cost_is_rejected(spark):
-    clean = quality_gate(typed_fixture(spark))
-    assert "TRX-003" not in ids(clean)
-    assert clean.filter(F.col("custo_unitario").isNull()).count() == 0
+def typed_sales(spark):
+    # Already typed rows with integer quantities, as a caller may pass them.
+    columns = "id_transacao string, valor_unitario double, quantidade bigint, custo_unitario double, valor_total_transacao double"
+    return spark.createDataFrame([(name, *values) for name, values in SALES.items()], columns)
 
 
-def test_wrong_total_is_rejected(spark):
-    assert "TRX-004" not in ids(quality_gate(typed_fixture(spark)))
+def test_each_rule_rejects_its_sale(spark):
+    failed = {r.id_transacao: list(r.failed_rules) for r in with_verdict(typed_sales(spark)).collect()}
+    assert failed == {
+        "passes": [],
+        "price below zero": ["positive"],
+        "quantity of zero": ["positive"],
+        "no cost": ["required"],
+        "total off by six cents": ["reconcile"],
+    }
 
 
-def test_only_the_valid_row_survives(spark):
-    clean = quality_gate(typed_fixture(spark))
-    assert ids(clean) == ["TRX-001"]
-    assert clean.columns == typed_fixture(spark).columns
-    assert dict(clean.dtypes)["quantidade"] == "bigint"
+def test_clean_rows_keep_their_columns_and_types(spark):
+    clean = quality_gate(typed_sales(spark))
+    assert [r.id_transacao for r in clean.collect()] == ["passes"]
+    assert clean.dtypes == typed_sales(spark).dtypes
 
 
 def edge_verdict(spark, workdir):
@@ -116,12 +111,12 @@ def test_nan_in_typed_input_counts_as_missing(spark):
 
 def test_gate_reports_rows_and_rejects_as_observed_metrics(spark):
     observation = Observation("gate_fixture")
-    clean = clean_rows(with_verdict(typed_fixture(spark), metrics=observation))
-    assert ids(clean) == ["TRX-001"]
-    assert observation.get == {"linhas": 4, "rejeitadas": 3}
+    clean = clean_rows(with_verdict(typed_sales(spark), metrics=observation))
+    assert [r.id_transacao for r in clean.collect()] == ["passes"]
+    assert observation.get == {"linhas": 5, "rejeitadas": 4}
 
 
 def test_each_gate_gets_its_own_metrics_name(spark):
-    left = clean_rows(with_verdict(typed_fixture(spark)))
-    right = rejected_rows(with_verdict(typed_fixture(spark)))
-    assert left.unionByName(right, allowMissingColumns=True).count() == 4
+    left = clean_rows(with_verdict(typed_sales(spark)))
+    right = rejected_rows(with_verdict(typed_sales(spark)))
+    assert left.unionByName(right, allowMissingColumns=True).count() == 5

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from edge_rows import write_edge_csv
+from ledgerflow.functions.money import exact_sum
 from ledgerflow.operators import reports
 from ledgerflow.operators.enrich import gold_rows, silver_rows
 from ledgerflow.operators.gate import clean_rows, with_verdict
@@ -86,3 +87,9 @@ def test_sums_do_not_depend_on_partitioning(gold):
     one = sorted(tuple(r) for r in reports.monthly_pnl(gold.coalesce(1), "d").collect())
     many = sorted(tuple(r) for r in reports.monthly_pnl(gold.repartition(7), "d").collect())
     assert one == many
+
+
+def test_a_sum_holds_values_beyond_the_decimal_type(spark):
+    values = spark.createDataFrame([("a", 1e25), ("a", 0.25), ("b", 0.1), ("b", 0.2), ("c", None), ("d", -1e25)], "k string, v double")
+    sums = {r.k: r.s for r in values.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    assert sums == {"a": 1e25, "b": 0.3, "c": None, "d": -1e25}

@@ -58,7 +58,7 @@ def test_schema_and_ranges(spark, dims):
     assert (row.qmin, row.qmax) == (1.0, 5.0)
     assert str(row.dmin.date()) == "2025-01-01" and str(row.dmax.date()) == "2025-03-31"
     assert abs(row.frequent - 0.6) < 0.01
-    assert row.pool <= 50
+    assert row.pool == 50
     assert set(r.holding for r in df.select("holding").distinct().collect()) == {"U1"}
 
 
