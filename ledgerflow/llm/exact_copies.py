@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.text import ascii_lower, written
 from ledgerflow.tables import table
 
-#: A chunk ends at the first sentence end or "-n " after its 512th character, or after 8,192 characters.
-CHUNK = "(?s).{512,8191}?(?:[.,]\\s|n |\\z)|.+"
+#: A chunk ends at the first sentence end, comma or "n " after its 512th character, or else after 8,192 characters.
+CHUNK = "(?s).{512,8191}?(?:[.,]\\s|n |\\z)|.{1,8192}"
 
 
 def chunks(text: Column) -> Column:
