@@ -20,23 +20,16 @@ from pyspark.sql import functions as F
 
 #: Bytes of text in a batch, about.
 BATCH_BYTES = 12 << 20
-#: Word hashes that a task remembers.
-KNOWN_WORDS = 1_000_000
-
-
-class WordHashes(dict):
-    """The 64-bit hash of each word, alike in every process; forgets all when full."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, text: bytes | None) -> np.ndarray:
-        """Hashes of the words of a text in order, A to Z lower-cased. ``split`` of bytes knows the six ASCII separators only."""
-        words = (text or b"").lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+#: Words that are hashed at once, so that what is made of them stays in the processor's cache.
+WORDS_AT_ONCE = 1 << 15
+#: Longer words than this, in bytes, are hashed one by one.
+SHORT_WORD = 32
+#: What a byte adds to the hash of its word: nothing if it separates words; A to Z add what a to z do.
+BYTE_VALUES = np.random.Generator(np.random.PCG64(1)).integers(1, 1 << 64, 256, np.uint64)
+BYTE_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
+BYTE_VALUES[list(b" \t\n\v\f\r")] = 0
+#: By what it is multiplied at each place of the word.
+PLACE_FACTORS = np.random.Generator(np.random.PCG64(2)).integers(0, 1 << 63, SHORT_WORD, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -45,6 +38,30 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def word_hashes(texts: Iterable[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all words in order, A to Z lower-cased, and how many words each text has.
+
+    Words end at ASCII white space. A hash is alike in every process.
+    """
+    whole_texts = [text or b"" for text in texts]
+    data = np.frombuffer(b" ".join([*whole_texts, b""]), np.uint8)
+    inside = np.concatenate([[False], (BYTE_VALUES != 0)[data], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), WORDS_AT_ONCE):
+        first = starts[at : at + WORDS_AT_ONCE]
+        part = data[first[0] : ends[at : at + WORDS_AT_ONCE][-1]]
+        first = first - first[0]
+        place = np.arange(len(part)) - np.repeat(first, np.diff(first, append=len(part)))
+        values = BYTE_VALUES[part] * PLACE_FACTORS[np.minimum(place, SHORT_WORD - 1)]
+        hashes[at : at + WORDS_AT_ONCE] = np.add.reduceat(values, first)
+    for long in np.flatnonzero(ends - starts > SHORT_WORD):
+        hashes[long] = xxhash.xxh3_64_intdigest(data[starts[long] : ends[long]].tobytes().lower())
+    text_ends = np.cumsum([len(text) + 1 for text in whole_texts], dtype=np.int64)
+    return mixed(hashes), np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
 def batched(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
     """The ``columns`` and ``text`` of each row with its ``batch``, and the number of batches, a power of two."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -60,14 +77,22 @@ def texts(batch: pa.Table) -> Iterable[bytes | None]:
 class Keys:
     """Distinct keys of one kind in a batch, folded to the bits of their shard and ``width`` low bytes.
 
-    Narrow keys halve what is shuffled; they can rarely fall together, so counts that must be exact take 8.
+    ``counted`` tells which of the given keys count; None: all. Only with ``places`` does ``inverse`` tell
+    where among the distinct keys each given one is. Narrow keys halve what is shuffled; they can rarely fall together, so counts that must be exact take 8.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray | None, shards: int, width: int):
-        self.bits, self.width = shards.bit_length() - 1, width
-        self.keys, self.inverse = np.unique(self.fold(keys), return_inverse=True)
-        self.counts = np.bincount(self.inverse, counts, len(self.keys)).astype(np.int64)
-        self.shards = shards
+    def __init__(self, keys: np.ndarray, counted: np.ndarray | None, shards: int, width: int, places: bool = True):
+        self.bits, self.width, self.shards = shards.bit_length() - 1, width, shards
+        keys = self.fold(keys)
+        if places:
+            self.keys, self.inverse = np.unique(keys, return_inverse=True)
+            self.counts = np.bincount(self.inverse, counted, len(self.keys)).astype(np.int64)
+        elif counted is None:
+            self.keys, self.counts = np.unique(keys, return_counts=True)
+        else:
+            self.keys, (own, counts) = np.unique(keys), np.unique(keys[counted], return_counts=True)
+            self.counts = np.zeros(len(self.keys), np.int64)
+            self.counts[np.searchsorted(self.keys, own)] = counts
 
     def fold(self, keys: np.ndarray) -> np.ndarray:
         if self.width == 8:
@@ -138,21 +163,21 @@ def with_totals(
     """Counts keys over all documents and finishes each batch with the totals of its own keys.
 
     ``docs`` comes from ``batched``. ``keys_of`` gives what it has read of a batch, and the batch's keys
-    of each kind with their counts (None: 1 each); ``finish`` gets the batch, what was read and, by
+    of each kind with a mask of those that count (None: all); ``finish`` gets the batch, what was read and, by
     kind, the ``Keys`` and their totals.
     """
 
     def ask(batch: pa.Table) -> pa.Table:
         number = batch["batch"][0].as_py()
         _, found = keys_of(batch)
-        return table_of(row for kind, keys in found.items() for row in Keys(*keys, batches, widths[kind]).asked(number, kind))
+        return table_of(row for kind, keys in found.items() for row in Keys(*keys, batches, widths[kind], places=False).asked(number, kind))
 
     def answer(asked: pa.Table) -> pa.Table:
         rows = asked.to_pylist()
         width = widths[rows[0]["kind"]]
         keys = np.concatenate([wide(row["keys"], width) for row in rows])
         counts = np.concatenate([whole(row["counts"]) for row in rows])
-        _, inverse = np.unique(keys, return_inverse=True)
+        inverse = np.searchsorted(np.unique(keys), keys)  # quick, as each batch sent its keys in order
         totals = np.bincount(inverse, counts).astype(np.int64)[inverse]
         told, start = [], 0
         for row in rows:

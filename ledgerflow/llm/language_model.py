@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.corpus_counts import Keys, WordHashes, batched, mixed, texts, with_totals
+from ledgerflow.llm.corpus_counts import Keys, batched, mixed, texts, with_totals, word_hashes
 from ledgerflow.llm.text import ascii_lower, split_words
 from ledgerflow.tables import table
 
@@ -102,10 +103,22 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
 
 
+def tokens_of(texts: Iterable[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts in order, each text's end included, and how many each text has."""
+    words, lengths = word_hashes(texts)
+    return np.insert(words, np.cumsum(lengths), END), lengths + 1
+
+
 def training_size(docs: DataFrame) -> tuple[int, int]:
     """The tokens of the documents to learn from, ends included, and how many of them are different."""
-    words = F.concat(split_words(ascii_lower(F.col("text"))), F.array(F.lit(" ")))
-    counts = docs.where(~held_out(F.col("doc_id"))).select(F.explode(words).alias("word")).groupBy(F.xxhash64("word")).count()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, counts = np.unique(tokens_of(batch["text"].cast(pa.binary()).to_pylist())[0], return_counts=True)
+            yield pa.record_batch([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "count"])
+
+    learned = docs.where(~held_out(F.col("doc_id"))).select("text")
+    counts = learned.mapInArrow(count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
     return tuple(counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first())
 
 
@@ -124,9 +137,8 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
 
     def read(batch: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All tokens, what each follows, and the length of each text."""
-        hashes = WordHashes()
-        each = [np.append(hashes.of(text), END) for text in texts(batch)]
-        return np.concatenate(each), np.concatenate([np.append(END, text[:-1]) for text in each]), np.array([len(text) for text in each])
+        own, lengths = tokens_of(texts(batch))
+        return own, np.append(END, own[:-1]), lengths  # the first word of a text follows the end of the one before
 
     def keys_of(batch: pa.Table) -> tuple[tuple[np.ndarray, np.ndarray], dict]:
         own, before, lengths = read(batch)

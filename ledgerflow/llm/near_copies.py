@@ -8,8 +8,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import components
-from ledgerflow.llm.corpus_counts import Keys, WordHashes, batched, mixed, texts, with_totals
+from ledgerflow.llm.components import components, merged, ordered
+from ledgerflow.llm.corpus_counts import Keys, batched, mixed, texts, with_totals, word_hashes
 from ledgerflow.llm.text import written
 from ledgerflow.tables import table
 
@@ -42,8 +42,8 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
 
     def keys_of(batch: pa.Table) -> tuple[list[np.ndarray], dict]:
-        words = WordHashes()
-        sets = [shingle_hashes(words.of(text), width) for text in texts(batch)]
+        words, lengths = word_hashes(texts(batch))
+        sets = [shingle_hashes(own, width) for own in np.split(words, np.cumsum(lengths)[:-1])]
         return sets, {0: (np.concatenate(sets), None)}
 
     def finish(batch: pa.Table, sets: list[np.ndarray], totals: dict[int, tuple[Keys, np.ndarray]]) -> pa.Table:
@@ -78,12 +78,12 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) of nodes whose whole shingle sets are ``percent`` alike."""
+    """Those of the ``pairs`` (a, b, ...) of nodes whose whole shingle sets are ``percent`` alike."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     alike = 100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)
-    return pairs.where("a <> b").distinct().join(one, "a").join(other, "b").where(alike).select("a", "b")
+    return pairs.where("a <> b").distinct().join(one, "a").join(other, "b").where(alike).select(pairs.columns)
 
 
 def may_link(percent: int) -> Column:
@@ -141,8 +141,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     outside = placed.join(star_parts, "token").where("part <> star_part").drop("star", "star_part")
     inside = placed.toDF("other", "other_n", "other_sketch", "other_part", "token", "other_position")
     rest = outside.join(inside, "token").where((F.col("part") != F.col("other_part")) & may_link(percent))
-    more = links(rest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")), nodes, percent)
-    part = components(found.unionByName(more))
+    more = links(ordered(rest), nodes, percent)
+    part = merged(part, more.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
 
     named = rows.select("doc_id", "text_hash", "n_shingles", "set_hash", node.alias("node")).join(part.withColumnRenamed("component", "part"), "node", "left")
     own = F.coalesce(F.col("part").cast("string"), "set_hash")
