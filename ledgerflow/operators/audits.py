@@ -144,13 +144,15 @@ def late_arrivals(silver: DataFrame) -> DataFrame:
 def duplicate_transactions(clean: DataFrame) -> DataFrame:
     """Transaction ids on more than one clean row: rows, distinct versions and sources.
 
-    Two aggregation steps: the first collapses identical versions (every
-    column but the delivery metadata) with map-side combine, the second
-    counts per id. Both are partial aggregations, so an id repeated on a
-    third of all rows never lands in one task as raw rows.
+    A version is a row without its delivery metadata, shuffled as a 64-bit
+    hash instead of its columns and only compared with versions of its own id.
+    Both steps are partial aggregations, so an id repeated on a third of all
+    rows never lands in one task as raw rows.
     """
     version_cols = [c for c in clean.columns if c not in ("arquivo", "recebido_em")]
-    versions = clean.groupBy(*version_cols).agg(F.count(F.lit(1)).alias("n"))
+    # The hash passes over nulls, so it also gets which columns are null.
+    version = F.xxhash64(*version_cols, *[F.isnull(c) for c in version_cols])
+    versions = clean.groupBy("id_transacao", "fonte", version.alias("versao")).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("id_transacao")
         .agg(

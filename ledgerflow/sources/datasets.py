@@ -20,7 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _rebalanced(df: DataFrame, partition_cols: Sequence[str], tasks: int | None = None) -> DataFrame:
+class StreamedDatasetError(ValueError):
+    """A batch write was aimed at a dataset that a stream has written."""
+
+
+def refuse_streamed(spark: SparkSession, path: str) -> None:
+    """Raise if a stream has written ``path``.
+
+    Readers of such a dataset follow the stream's own list of files: they would
+    miss what a batch adds and fail on what it replaces.
+    """
+    log = spark._jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata")
+    if log.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(log):
+        raise StreamedDatasetError(f"{path} was written by a stream; give the batch run a root of its own")
+
+
+def rebalanced(df: DataFrame, partition_cols: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Rows of one partition value together, so that it gets few files; large ones are split again at run time."""
     if tasks:
         return df.repartition(tasks, *partition_cols)
     return df.hint("rebalance", *partition_cols)
@@ -36,8 +52,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     rather than all by one merged task. Each value still goes to one task,
     so this only suits tables whose partitions are small.
     """
+    refuse_streamed(df.sparkSession, path)
     (
-        _rebalanced(df, partition_cols, tasks)
+        rebalanced(df, partition_cols, tasks)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -47,7 +64,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 
 def append_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Add the rows of ``df`` to ``path``; existing files are never touched."""
-    _rebalanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+    refuse_streamed(df.sparkSession, path)
+    rebalanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from edge_rows import write_edge_csv
 from ledgerflow.functions.money import exact_sum
 from ledgerflow.operators import reports
+from ledgerflow.operators.audits import duplicate_transactions
 from ledgerflow.operators.enrich import gold_rows, silver_rows
 from ledgerflow.operators.gate import clean_rows, with_verdict
 from ledgerflow.operators.ingest import bronze
@@ -93,3 +94,9 @@ def test_a_sum_holds_values_beyond_the_decimal_type(spark):
     values = spark.createDataFrame([("a", 1e25), ("a", 0.25), ("b", 0.1), ("b", 0.2), ("c", None), ("d", -1e25)], "k string, v double")
     sums = {r.k: r.s for r in values.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
     assert sums == {"a": 1e25, "b": 0.3, "c": None, "d": -1e25}
+
+
+def test_versions_with_a_null_in_another_column_differ(spark):
+    rows = [("T1", "tech", "x", None, "a.csv"), ("T1", "tech", None, "x", "b.csv"), ("T1", "tech", None, "x", "c.csv"), ("T2", "tech", "x", "x", "a.csv")]
+    clean = spark.createDataFrame(rows, "id_transacao string, fonte string, produto string, vendedor string, arquivo string")
+    assert [tuple(r) for r in duplicate_transactions(clean).collect()] == [("T1", 3, 2, 1)]
