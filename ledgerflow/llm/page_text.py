@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -19,15 +20,28 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q ruby s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements and class, id or role words that mark what is not the article.
-ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
-WORDS = (
-    "ad ads advert advertisement adverts advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice notices alert "
-    "sidebar menu nav navbar navigation breadcrumb breadcrumbs header masthead footer contentinfo complementary comment comments discussion "
-    "disqus replies share sharing social related recommended newsletter subscribe signup login search popup modal overlay widget toolbar"
+#: Elements, and words of a class, id or role, that mark what is never the article, however long it is.
+ASIDE = {"nav", "footer", "aside", "menu", "button"}
+ASIDE_WORDS = (
+    "ad ads advert advertisement adverts advertising sponsor sponsored promo promotion cookie cookies consent gdpr menu nav navbar navigation "
+    "breadcrumb breadcrumbs footer contentinfo complementary comment comments discussion disqus replies share sharing social related recommended"
 )
+#: Those that mark a side matter, or else a wrapper around the whole page.
+FRAME = {"form", "dialog"}
+FRAME_WORDS = "banner notice notices alert sidebar newsletter subscribe signup login search popup modal overlay widget toolbar"
+#: Those that mark the head of a page, but in an article its title.
+HEAD_WORDS = "header masthead"
+FIRST = "site global main top left right bottom primary secondary mobile"
 PLACES = "box bar area block container section list form slot unit top bottom left right site page main global thread"
-MARKED = re.compile(rf"(?:[a-z]+[-_])?(?:{WORDS.replace(' ', '|')})(?:[-_]?\d+|[-_](?:{PLACES.replace(' ', '|')}))?", re.I)
+
+
+def marked(words: str) -> re.Pattern[str]:
+    """Matches names made of ``words``, with a place before or more words and places behind; any other word makes another name."""
+    every = f"{ASIDE_WORDS} {FRAME_WORDS} {HEAD_WORDS} {PLACES}".replace(" ", "|")
+    return re.compile(rf"(?:(?:{FIRST.replace(' ', '|')})[-_])?(?:{words.replace(' ', '|')})(?:[-_]?\d+|[-_](?:{every}))*", re.I)
+
+
+ASIDE_NAMES, FRAME_NAMES, HEAD_NAMES = map(marked, (ASIDE_WORDS, FRAME_WORDS, HEAD_WORDS))
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
 #: A branch matters less than this where a site's pages hardly differ in it.
@@ -38,23 +52,39 @@ LEAST_PAGES = 5
 CONTENT = 0.8
 
 
-def blocks(page: str | None) -> Iterator[tuple[str, bool, bool, str]]:
+def blocks(page: str | None) -> list[tuple[str, bool, bool, str]]:
     """The blocks of text of a page in order: (path, inside the article, marked as something else, text).
 
-    The path names the open elements with their classes. Tags that were never closed end with what
-    holds them; a block starts or ends wherever an element does that is not part of a line.
+    A form, sidebar or widget that holds most of the page's text is a wrapper, and its mark does not count.
+    """
+    found = list(framed_blocks(page))
+    held: Counter[int] = Counter()
+    for _, _, aside, frames, _, text in found:
+        if not aside:
+            held.update(dict.fromkeys((0, *frames), len(text)))
+    side = {frame for frame in held if 2 * held[frame] <= held[0]}
+    return [(path, article, bool(aside) or not side.isdisjoint(frames[outer:]), text) for path, article, aside, frames, outer, text in found]
+
+
+def framed_blocks(page: str | None) -> Iterator[tuple[str, bool, int, tuple[int, ...], int, str]]:
+    """The blocks of text of a page in order: (path, inside the article, aside, frames, outer, text).
+
+    The path names the open elements with their classes. Aside is 1 in what is never the article and 2
+    in what is hidden. Frames are the places in the page, from 1, of the open elements that are side
+    matter or a wrapper; the first ``outer`` of them are around an article and say nothing of it. Tags that were never closed end with what holds them; a block starts or
+    ends wherever an element does that is not part of a line.
     """
     page = page or ""
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    open_: list[tuple[str, str, bool, int, tuple[int, ...], int]] = [("", "", False, 0, (), 0)]
     parts: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, bool, bool, str]]:
+    def block() -> Iterator[tuple[str, bool, int, tuple[int, ...], int, str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
             holder = next(element for element in reversed(open_) if element[0] not in INLINE)
-            yield holder[1], open_[-1][2], open_[-1][3], text
+            yield holder[1], *open_[-1][2:], text
 
     while match := TOKEN.search(page, at):
         parts.append(page[at : match.start()])
@@ -80,12 +110,22 @@ def blocks(page: str | None) -> Iterator[tuple[str, bool, bool, str]]:
                 depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] not in INLINE), 0)
                 if open_[depth][0] == "p":
                     del open_[depth:]
-            _, path, article, aside = open_[-1]
+            _, path, article, aside, frames, outer = open_[-1]
             names = [word for found in NAMES.findall(attributes) for word in "".join(found).split()]
             root = name in ("article", "main")
+            if root:
+                outer = len(frames)
+            if name == "main" and aside == 1:
+                aside = 0
             if name not in ("html", "body") and not root or article:
-                aside |= name in ASIDE or name == "header" and not article or any(map(MARKED.fullmatch, names)) or bool(HIDDEN.search(attributes))
-            open_.append((name, f"{path}/{name}{''.join('.' + word for word in sorted(names))}", article or root, aside))
+                head = not article and (name == "header" or any(map(HEAD_NAMES.fullmatch, names)))
+                if HIDDEN.search(attributes):
+                    aside = 2
+                elif head or name in ASIDE or any(map(ASIDE_NAMES.fullmatch, names)):
+                    aside = aside or 1
+                elif name in FRAME or any(map(FRAME_NAMES.fullmatch, names)):
+                    frames = (*frames, match.end())
+            open_.append((name, f"{path}/{name}{''.join('.' + word for word in sorted(names))}", article or root, aside, frames, outer))
     parts.append(page[at:] if not page[at:].lstrip().startswith("<") else "")
     yield from block()
 

@@ -14,7 +14,7 @@ from ledgerflow.llm.language_model import score_texts
 from ledgerflow.llm.licenses import license_report
 from ledgerflow.llm.mixing import mix_sources, plan_mix
 from ledgerflow.llm.packing import LENGTHS, pack, pack_documents, price
-from ledgerflow.llm.page_text import main_text
+from ledgerflow.llm.page_text import blocks, main_text
 from ledgerflow.llm.quality import keep_good, quality_report
 from ledgerflow.llm.token_counts import count_pieces, with_endings
 
@@ -105,6 +105,22 @@ def test_the_article_is_left_of_a_page(spark):
     assert [texts[10 + i][0] for i in range(8)] == [f"Story {i}" for i in range(8)]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='has-sidebar'>{}</div>",
+        "<div class='no-sidebar elementor-widget'>{}</div>",
+        "<form action=x><nav>Home</nav>{}<div class=sidebar>Links</div></form>",
+        "<div class=widget><article>{}</article></div><p class=comments>A comment that is longer than all of the story above it</p>",
+        "<div class=menu><main>{}</main></div>",
+        "<article><div class='entry-header'>{}</div></article>",
+        "<article><div class=header>{}</div></article><div class='site-header'>Site</div><div class='cookie-notice'>We use cookies</div>",
+    ],
+)
+def test_marks_of_wrappers_do_not_reach_the_story(page):
+    assert [text for _, _, aside, text in blocks(page.format("<p>The story of the day</p>")) if not aside] == ["The story of the day"]
+
+
 def test_sources_reach_their_targets(spark):
     sizes = {"a": 6000, "b": 500, "c": 3000, None: 1000}
     rows = [(i, "w " * 10, source) for source, words in sizes.items() for i in range(words // 10)] + [(9999, None, "a")]
