@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import pandas as pd
@@ -46,8 +47,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
 #: A branch matters less than this where a site's pages hardly differ in it.
 LEAST_IMPORTANCE = 0.3
-#: A branch is judged once it is on so many pages of a site.
-LEAST_PAGES = 5
+#: Pages that would lose more than this share of their text are copies with small changes, and lose nothing.
+MOST_LOST = 0.9
 #: Share of the content in a branch's importance; the rest is its presentation.
 CONTENT = 0.8
 
@@ -135,22 +136,33 @@ def site(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), "^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]+)", 1))
 
 
+def contents(found: list[tuple[str, bool, bool, str]]) -> dict[str, tuple[int, int]]:
+    """By path: a hash of all unmarked text there, and the number of blocks it is laid out in."""
+    paths: dict[str, tuple[int, int]] = {}
+    for path, article, aside, block in found:
+        if not article and not aside:
+            content, style = paths.get(path, (0, 0))
+            paths[path] = crc32(block.encode("utf-8", "replace"), content), style + 1
+    return paths
+
+
 def branches(pages: DataFrame) -> DataFrame:
-    """The style tree's rows: per page and path (site, path, content, style), hashes of its text and of its run of blocks."""
+    """The style tree's rows: (site, page, path, content, style) of each different page, whose text ``page`` hashes.
+
+    Marked branches are not in it: a mark weighs more than any importance.
+    """
 
-    @F.pandas_udf("array<struct<path: string, content: long, style: long>>")
+    @F.pandas_udf("array<struct<page: long, path: string, content: long, style: long>>")
     def found(texts: pd.Series) -> pd.Series:
         rows = []
         for text in texts:
-            paths: dict[str, list[int]] = {}
-            for path, article, aside, block in blocks(text):
-                if not article and not aside:
-                    branch = paths.setdefault(path, [0, 0])
-                    branch[0], branch[1] = crc32(block.encode("utf-8", "replace"), branch[0]), branch[1] + 1
-            rows.append([{"path": path, "content": content, "style": style} for path, (content, style) in paths.items()])
+            parts = blocks(text)
+            whole = "\n".join(block for _, _, aside, block in parts if not aside).encode("utf-8", "replace")
+            page = int.from_bytes(blake2b(whole, digest_size=8).digest(), "big", signed=True)
+            rows.append([{"page": page, "path": path, "content": content, "style": style} for path, (content, style) in contents(parts).items()])
         return pd.Series(rows)
 
-    return pages.where("site <> ''").select("site", F.explode(found("html")).alias("branch")).select("site", "branch.*")
+    return pages.where("site <> ''").select("site", F.explode(found("html")).alias("branch")).select("site", "branch.*").distinct()
 
 
 def importance(tree: DataFrame) -> DataFrame:
@@ -161,43 +173,54 @@ def importance(tree: DataFrame) -> DataFrame:
     """
 
     def entropy(kind: str) -> DataFrame:
-        share = F.col("n") / F.col("pages")
         counts = tree.groupBy("site", "path", kind).agg(F.count("*").alias("n"))
-        pages = tree.groupBy("site", "path").agg(F.count("*").alias("pages"))
-        spread = -F.sum(share * F.log(share)) / F.log(F.greatest(F.first("pages"), F.lit(2)))
-        return counts.join(pages, ["site", "path"]).groupBy("site", "path").agg(F.first("pages").alias("pages"), spread.alias(f"{kind}_spread"))
+        sums = counts.groupBy("site", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("alike"))
+        spread = (F.log("pages") - F.col("alike") / F.col("pages")) / F.log(F.greatest("pages", F.lit(2)))
+        return sums.select("site", "path", "pages", spread.alias(f"{kind}_spread"))
 
     both = entropy("content").join(entropy("style").drop("pages"), ["site", "path"])
     return both.withColumn("importance", CONTENT * F.col("content_spread") + (1 - CONTENT) * F.col("style_spread"))
 
 
+def repeated_branches(pages: DataFrame) -> DataFrame:
+    """(of_site, repeated): what stands on several different pages of a site, in branches of low importance, as "content path"."""
+    tree = written(branches(pages), "branches")
+    low = importance(tree).where((F.col("pages") > 1) & (F.col("importance") < LEAST_IMPORTANCE)).select("site", "path")
+    again = tree.groupBy("site", "path", "content").agg(F.count("*").alias("n")).where("n > 1").join(low, ["site", "path"])
+    return written(again.groupBy(F.col("site").alias("of_site")).agg(F.collect_list(F.concat_ws(" ", "content", "path")).alias("repeated")), "repeated-branches")
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """Per row of ``pages``: (page_id, url, text, n_chars), the text being that of the article.
 
     Blocks are joined in page order by an empty line, with character references decoded and white
-    space in a block made one space. Where a page marks its article, the text is what stands there;
-    else it is all of the page but the branches that hardly differ between the pages of its site.
-    What is marked as a menu, header, footer, sidebar, notice, advert, form or reader comments is left
-    out. A null or empty page has an empty text.
+    space in a block made one space. Where a page marks its article, only that stays. A branch that hardly differs between the different pages of its
+    site is left out of those pages whose own text there is on others too. What is marked as a menu,
+    header, footer, sidebar, notice, advert, form or reader comments is left out as well. A null or
+    empty page has an empty text.
 
     The tree is counted with partial sums, so a site with a third of all pages makes no large group.
     """
     pages = pages.select("page_id", "url", "html", site(F.col("url")).alias("site"))
-    low = importance(written(branches(pages), "branches")).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-    low = written(low.groupBy(F.col("site").alias("of_site")).agg(F.collect_list("path").alias("low")), "low-branches")
+    again = repeated_branches(pages)
 
     @F.pandas_udf("string")
-    def text(pages: pd.Series, low: pd.Series) -> pd.Series:
+    def text(pages: pd.Series, repeated: pd.Series) -> pd.Series:
         rows = []
-        for page, paths in zip(pages, low, strict=True):
-            left_out = set(() if paths is None else paths)
-            found = [block for block in blocks(page) if not block[2]]
-            marked = [block[3] for block in found if block[1]]
-            rows.append("\n\n".join(marked or [block[3] for block in found if not block[1] and block[0] not in left_out]))
+        for page, listed in zip(pages, repeated, strict=True):
+            found = blocks(page)
+            known = set(() if listed is None else listed)
+            out = {path for path, (content, _) in contents(found).items() if f"{content} {path}" in known} if known else known
+            marked = any(article and not aside for _, article, aside, _ in found)
+            whole = [(path, block) for path, article, aside, block in found if article == marked and not aside]
+            lost = sum(len(block) for path, block in whole if path in out)
+            if lost > MOST_LOST * sum(len(block) for _, block in whole):
+                out = set()
+            rows.append("\n\n".join(block for path, block in whole if path not in out))
         return pd.Series(rows, dtype=object)
 
-    joined = pages.join(low, pages["site"] == low["of_site"], "left")
-    return joined.select("page_id", "url", text("html", "low").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+    joined = pages.join(again, pages["site"] == again["of_site"], "left")
+    return joined.select("page_id", "url", text("html", "repeated").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def extracted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,6 +121,20 @@ def test_marks_of_wrappers_do_not_reach_the_story(page):
     assert [text for _, _, aside, text in blocks(page.format("<p>The story of the day</p>")) if not aside] == ["The story of the day"]
 
 
+def site_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"https://a.example/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_copied_pages_keep_their_story(spark):
+    copies = ["<div><p>The story that was copied</p></div>"] * 80
+    assert site_texts(spark, copies) == ["The story that was copied"] * 80
+    others = [f"<div><p>Story {i}</p></div>" for i in range(20)]
+    assert site_texts(spark, copies + others) == ["The story that was copied"] * 80 + [f"Story {i}" for i in range(20)]
+    dated = [f"<h1>Title</h1><div><p>{'A long story that was read again each day. ' * 5}</p></div><i>{i}</i>" for i in range(6)]
+    assert all("A long story" in text for text in site_texts(spark, dated))
+
+
 def test_sources_reach_their_targets(spark):
     sizes = {"a": 6000, "b": 500, "c": 3000, None: 1000}
     rows = [(i, "w " * 10, source) for source, words in sizes.items() for i in range(words // 10)] + [(9999, None, "a")]
