@@ -47,6 +47,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
 #: A branch matters less than this where a site's pages hardly differ in it.
 LEAST_IMPORTANCE = 0.3
+#: What a branch gains by standing in an article or main element.
+ARTICLE = 0.1
 #: Pages that would lose more than this share of their text are copies with small changes, and lose nothing.
 MOST_LOST = 0.9
 #: Share of the content in a branch's importance; the rest is its presentation.
@@ -139,8 +141,8 @@ def site(url: Column) -> Column:
 def contents(found: list[tuple[str, bool, bool, str]]) -> dict[str, tuple[int, int]]:
     """By path: a hash of all unmarked text there, and the number of blocks it is laid out in."""
     paths: dict[str, tuple[int, int]] = {}
-    for path, article, aside, block in found:
-        if not article and not aside:
+    for path, _, aside, block in found:
+        if not aside:
             content, style = paths.get(path, (0, 0))
             paths[path] = crc32(block.encode("utf-8", "replace"), content), style + 1
     return paths
@@ -169,7 +171,7 @@ def importance(tree: DataFrame) -> DataFrame:
     """(site, path, pages, importance) of each branch, from 0, alike on all pages, to 1, different on each.
 
     Both parts are entropies to the base of the number of pages: of the texts found at the path and of
-    the ways it is laid out.
+    the ways it is laid out. A branch in an article or main element gains ``ARTICLE``.
     """
 
     def entropy(kind: str) -> DataFrame:
@@ -179,7 +181,8 @@ def importance(tree: DataFrame) -> DataFrame:
         return sums.select("site", "path", "pages", spread.alias(f"{kind}_spread"))
 
     both = entropy("content").join(entropy("style").drop("pages"), ["site", "path"])
-    return both.withColumn("importance", CONTENT * F.col("content_spread") + (1 - CONTENT) * F.col("style_spread"))
+    gain = F.when(F.col("path").rlike("/(article|main)([./]|$)"), ARTICLE).otherwise(0.0)
+    return both.withColumn("importance", CONTENT * F.col("content_spread") + (1 - CONTENT) * F.col("style_spread") + gain)
 
 
 def repeated_branches(pages: DataFrame) -> DataFrame:
@@ -194,7 +197,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """Per row of ``pages``: (page_id, url, text, n_chars), the text being that of the article.
 
     Blocks are joined in page order by an empty line, with character references decoded and white
-    space in a block made one space. Where a page marks its article, only that stays. A branch that hardly differs between the different pages of its
+    space in a block made one space. A branch that hardly differs between the different pages of its
     site is left out of those pages whose own text there is on others too. What is marked as a menu,
     header, footer, sidebar, notice, advert, form or reader comments is left out as well. A null or
     empty page has an empty text.
@@ -211,8 +214,7 @@ def main_text(pages: DataFrame) -> DataFrame:
             found = blocks(page)
             known = set(() if listed is None else listed)
             out = {path for path, (content, _) in contents(found).items() if f"{content} {path}" in known} if known else known
-            marked = any(article and not aside for _, article, aside, _ in found)
-            whole = [(path, block) for path, article, aside, block in found if article == marked and not aside]
+            whole = [(path, block) for path, _, aside, block in found if not aside]
             lost = sum(len(block) for path, block in whole if path in out)
             if lost > MOST_LOST * sum(len(block) for _, block in whole):
                 out = set()

@@ -135,6 +135,13 @@ def test_copied_pages_keep_their_story(spark):
     assert all("A long story" in text for text in site_texts(spark, dated))
 
 
+def test_the_style_tree_judges_articles_too(spark):
+    page = "<main><div class=top>Same on every page</div><div class=story>Story {0}</div></main>"
+    assert site_texts(spark, [page.format(i) for i in range(3)]) == [f"Story {i}" for i in range(3)]
+    page = "<div class=story>Story {0}</div><article class=card>Read this too</article>"
+    assert site_texts(spark, [page.format(i) for i in range(3)]) == [f"Story {i}" for i in range(3)]
+
+
 def test_sources_reach_their_targets(spark):
     sizes = {"a": 6000, "b": 500, "c": 3000, None: 1000}
     rows = [(i, "w " * 10, source) for source, words in sizes.items() for i in range(words // 10)] + [(9999, None, "a")]
