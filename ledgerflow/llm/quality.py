@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 import time
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -16,6 +17,8 @@ from ledgerflow.tables import table
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
+#: Characters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\uff00-\uff9f\U00020000-\U0003ffff]+")
 #: Words of the windows that are looked up again in the same text.
 WINDOW = 8
 #: Odd multipliers, one for each place of a window.
@@ -44,6 +47,41 @@ class Text:
     def n_symbols(self) -> int:
         return sum(map(self.text.count, SYMBOLS))
 
+    @cached_property
+    def littered(self) -> bool:
+        """Whether symbols are over half of the characters, or stand alone as over two fifths of the words.
+
+        Code and markup stay below both. The columns of a table do not count: symbols that a line has as
+        often as the line before or after it.
+        """
+        if 5 * self.n_symbols <= 2 * self.n_words:
+            return False
+        symbols = alone = 0
+        rows = [[line.count("|"), line.count("&")] for line in self.lines]
+        for at, line in enumerate(self.lines):
+            beside = rows[max(at - 1, 0) : at] + rows[at + 1 : at + 2]
+            for place, column in enumerate("|&"):
+                if any(rows[at][place] == row[place] for row in beside):
+                    line = line.replace(column, " ")
+            symbols += sum(map(line.count, SYMBOLS))
+            alone += sum(not word.strip(SYMBOLS) for word in line.split())
+        return 2 * symbols > self.word_chars or 5 * alone > 2 * self.n_words
+
+    @cached_property
+    def odd_word_length(self) -> bool:
+        """Whether words have under 2 or over 15 characters on average.
+
+        A text is spared if most of it is in scripts that do not space words, or if its short words are
+        mostly numbers and the columns of tables.
+        """
+        if 2 * self.n_words <= self.word_chars <= 15 * self.n_words:
+            return False
+        words = UNSPACED.sub(" ", self.text).split()
+        if self.word_chars < 2 * self.n_words:
+            words = [word for word in words if any(map(str.isalpha, word))]
+        held = sum(map(len, words))
+        return 2 * held > self.word_chars and not 2 * len(words) <= held <= 15 * len(words)
+
     @cached_property
     def lines(self) -> list[str]:
         return [line for line in self.text.split("\n") if line.strip(WHITE_SPACE)]
@@ -78,14 +116,14 @@ class Text:
         return sum(map(operator.eq, self.words, self.words[1:]))
 
 
-#: A text is rejected if any of these holds. The first two hold for every corpus; the others fit running prose.
+#: A text is rejected if any of these holds. The first two hold for every corpus; the others spare clean code, tables and scripts without spaces.
 RULES: dict[str, Callable[[Text], bool]] = {
     "few_words": lambda t: t.n_words < 20,
     "repeated_passages": lambda t: 100 * t.n_repeat_words > 30 * t.n_words,
-    "symbols": lambda t: 10 * t.n_symbols > t.n_words,
+    "symbols": lambda t: t.littered,
     "stutters": lambda t: 5 * t.n_stutters > t.n_words,
     "repeated_lines": lambda t: 2 * t.n_dup_lines > len(t.lines),
-    "word_length": lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words,
+    "word_length": lambda t: t.odd_word_length,
     "exclamations": lambda t: 10 * t.text.count("!") > t.n_words,
 }
 BASE = ("few_words", "repeated_passages")

@@ -121,6 +121,28 @@ def test_marks_of_wrappers_do_not_reach_the_story(page):
     assert [text for _, _, aside, text in blocks(page.format("<p>The story of the day</p>")) if not aside] == ["The story of the day"]
 
 
+def test_clean_texts_of_every_kind_stay(spark):
+    draw = random.Random(9)
+    chinese = "\n".join("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(60)) + "。" for _ in range(40))
+    thai = " ".join("".join(chr(draw.randrange(0x0E01, 0x0E2E)) for _ in range(40)) for _ in range(40))
+    code = """#include <stdio.h>
+/* Prints the words of a file that are longer than the limit. */
+int main(int argc, char **argv) {
+    char *word = argc > 1 ? argv[1] : NULL;
+    if (word && *word && (*word < 'a' || *word > 'z')) return 1;
+    for (int i = 0; i < argc && argv[i]; i++) { char *p = &argv[i][0]; printf("%s %d\\n", p, i); }
+    return word == NULL || *word == 0;
+}"""
+    page = "<table>\n" + "\n".join(f"<tr><td>{i}</td> <td>item {i * 7}</td></tr>" for i in range(30)) + "\n</table>"
+    table = "| a | b | c |\n|---|---|---|\n" + "\n".join(f"| {i} | {i * i} | {i * 3} |" for i in range(30))
+    bare = "a | b | c | d\n--|--|--|--\n" + "\n".join(f"{i} | {i * i} | {i * 3} | {i + 5}" for i in range(30))
+    clean = [chinese, thai, code, page, table, bare, chinese + "\nhttps://example.org/" + "path/" * 30]
+    # Made up to be rejected.
+    junk = [" ".join("".join(draw.choice("#*$%&|<>ab") for _ in range(6)) for _ in range(60)), " ".join("x" * draw.randint(20, 40) for _ in range(60))]
+    failed = {r.doc_id: r.failed_rule for r in quality_report(documents(spark, clean + junk)).collect()}
+    assert failed == {**dict.fromkeys(range(len(clean))), len(clean): "symbols", len(clean) + 1: "word_length"}
+
+
 def site_texts(spark, pages: list[str]) -> list[str]:
     rows = [(i, f"https://a.example/{i}", page) for i, page in enumerate(pages)]
     return [r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
