@@ -63,6 +63,24 @@ def test_licenses_are_found_exactly_and_with_changes(spark):
     assert rows[6][1:] == (0, None, None, "", "", 0.0)
 
 
+def test_relatives_of_a_license_are_told_apart(spark):
+    notice = "You can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    texts = {
+        "GNU General Public License version 2": "gpl-2",
+        "GNU General Public License, version 3": "gpl-3",
+        "GNU General Public License version 1": "",
+        "GNU Lesser General Public License version 3": "lgpl-3",
+        "GNU Lesser General Public License, version 2.1": "lgpl-2.1",
+        "GNU Affero General Public License version 3": "agpl-3",
+        notice.format(""): "gpl",
+        notice.format("Lesser "): "lgpl",
+        notice.format("Affero "): "agpl",
+        notice.format("").replace("can", "may"): "gpl",
+    }
+    found = {r.doc_id: r.labels for r in license_report(documents(spark, list(texts))).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def repeated_words(words: list[str]) -> int:
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     seen = Counter(windows)
