@@ -92,10 +92,16 @@ def test_repeated_lines_stay_once(spark):
     rows = [(1, f"{line}\nshort"), (2, f"a line that only the second text has\n{line.upper()}\nshort"), (3, line + "s"), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     texts = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
-    assert texts == {1: f"{line}\nshort", 2: "a line that only the second text has\nshort", 3: "", 4: None, 5: ""}
+    assert texts == {1: f"{line}\nshort", 2: "a line that only the second text has", 3: "", 4: None, 5: ""}
     assert repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_equal_lines_stay_once_however_short(spark):
+    rows = [(1, "Back to top\n\n----------------------\n}"), (2, "one\n\nBACK to top\n----------------------\n}"), (3, "Back to tops\n \n-----------------------")]
+    texts = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts == {1: rows[0][1], 2: "one\n", 3: rows[2][1]}
+
+
 def test_components_follow_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
