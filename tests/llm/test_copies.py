@@ -102,6 +102,27 @@ def test_equal_lines_stay_once_however_short(spark):
     assert texts == {1: rows[0][1], 2: "one\n", 3: rows[2][1]}
 
 
+def test_lines_with_a_tenth_of_their_words_changed_are_found(spark):
+    draw = random.Random(7)
+
+    def word(size: int) -> str:
+        return "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(size))
+
+    rows, lengths = [], (8, 10, 15, 20, 40)
+    for length in lengths:
+        for _ in range(100):
+            line = [word(draw.choice((3, 4, 5, 6, 7, 8))) for _ in range(length)]
+            line[draw.randrange(length)] = word(4)
+            changed, left = list(line), len(" ".join(line)) // 10
+            for at in draw.sample(range(length), length):
+                if len(line[at]) <= left:
+                    changed[at], left = word(len(line[at])), left - len(line[at])
+            rows += [(len(rows), " ".join(line), length), (len(rows) + 1, " ".join(changed), length)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, length int")
+    gone = Counter(r.length for r in drop_repeated_lines(docs).where("text = ''").collect())
+    assert all(gone[length] >= 90 for length in lengths)
+
+
 def test_components_follow_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
