@@ -31,50 +31,44 @@ COUNTS = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lo
 AUDIT = "part string, filter_order string, step int, " + ", ".join(f"{name} long" for name in COUNTS)
 
 
-def local_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """The text and the word of each place where a word stands, and the different words they number."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    words = lists.flatten().dictionary_encode()
-    places, known = words.indices.to_numpy(), words.dictionary.to_pylist()
-    row = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
-    if "" in known:
-        real = places != known.index("")
-        row, places = row[real], places[real]
-    return row, places, known
-
-
-def word_code(word: str) -> int:
-    """A word's number in the dictionary, from 0 to 2^63 - 1; ``clashing_words`` lists those that share one."""
-    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")) >> 1
-
-
-def dictionary(docs: DataFrame) -> DataFrame:
-    """Every different word of the corpus once, with its ``code``: (code, word)."""
-
-    def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            known = [word for word in local_terms(batch["text"])[2] if word]
-            yield pa.record_batch([pa.array(map(word_code, known), pa.int64()), pa.array(known, pa.string())], ["code", "word"])
-
-    return docs.select("text").mapInArrow(words, "code long, word string").distinct()
+def word_codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's number in the dictionary, from 0 to 2^63 - 1, and a second number that tells words with the same one apart."""
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64).reshape(-1, 2)
+    return (digests[:, 0] >> np.uint64(1)).view(np.int64), digests[:, 1].view(np.int64)
 
 
-def clashing_words(words: DataFrame) -> dict[str, int]:
-    """Words of a ``dictionary`` that share their code with another, each with a negative code of its own.
+def term_matrix(texts: pa.Array, own_codes: dict[tuple[int, int], int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """The document-term matrix of some texts in compressed sparse rows, and the words that it has.
 
-    Of 10 billion different words about five pairs do, so the list is tiny at any size.
+    Returns where each row starts and the last ends, the column of each cell, its count, and the two ``word_codes`` of
+    each word. A column is the word's number in the dictionary of the whole corpus; ``own_codes`` replaces those that words share.
     """
-    shared = words.groupBy("code").agg(F.count("*").alias("n"), F.collect_set("word").alias("words")).where("n > 1")
-    return {row.word: -at for at, row in enumerate(shared.select(F.explode("words").alias("word")).orderBy("word").toLocalIterator(), 1)}
-
-
-def term_matrix(texts: pa.Array, own_codes: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The document-term matrix of some texts in compressed sparse rows: (where each row starts and the last ends, codes, counts)."""
-    row, places, known = local_terms(texts)
-    codes = np.array([own_codes.get(word) or word_code(word) for word in known], np.int64)
-    cells, counts = np.unique(row * max(len(known), 1) + places, return_counts=True)
-    starts = np.searchsorted(cells, np.arange(len(texts) + 1) * max(len(known), 1))
-    return starts, codes[cells % max(len(known), 1)], counts
+    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = lists.flatten().dictionary_encode()
+    known = words.dictionary.cast(pa.binary()).to_pylist()
+    places, row = words.indices.to_numpy(), np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
+    codes, checks = word_codes(known)
+    real = np.array([word != b"" for word in known], bool)
+    if own_codes:
+        codes = np.array([own_codes.get(both, both[0]) for both in zip(codes.tolist(), checks.tolist(), strict=True)], np.int64)
+    columns, column = np.unique(codes, return_inverse=True)
+    inside = real[places]
+    cells, counts = np.unique(row[inside] * max(len(columns), 1) + column[places[inside]], return_counts=True)
+    starts = np.searchsorted(cells, np.arange(len(texts) + 1) * max(len(columns), 1))
+    return starts, columns[cells % max(len(columns), 1)], counts, (codes[real], checks[real])
+
+
+def clashing_codes(judged: DataFrame) -> dict[tuple[int, int], int]:
+    """Words that share their number with another, by both ``word_codes``, each with a negative number of its own.
+
+    ``judged`` holds the words of each batch in ``codes`` and ``checks``. Of 10 billion different words about five
+    pairs share a number, so the list is tiny at any size.
+    """
+    words = judged.where("codes is not null").select(F.inline(F.arrays_zip("codes", "checks")))
+    shared = words.groupBy("codes").agg(F.min("checks").alias("least"), F.max("checks").alias("most")).where("least <> most")
+    numbers = [row.codes for row in shared.toLocalIterator()]
+    both = words.where(F.col("codes").isin(numbers)).distinct().toLocalIterator() if numbers else []
+    return {tuple(row): -at for at, row in enumerate(sorted(both), 1)}
 
 
 def characters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,28 +82,43 @@ def characters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return within((data & 0xC0) != 0x80), within((data >= ord("A")) & (data <= ord("Z"))), within(np.isin(data, np.frombuffer(SYMBOLS, np.uint8)))
 
 
-def failures(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: (doc_id, part, failed), ``failed`` with one bit for each filter that it fails.
+def judged_texts(docs: DataFrame, own_codes: dict[tuple[int, int], int]) -> DataFrame:
+    """Per row of ``docs`` (doc_id, part, text): the filters that its own text fails, and the text's digest.
 
-    A row sum of the matrix is the number of words of a text, the filled cells of the row are its different words.
-    ``part`` is the source. A null text or source counts as empty. A row without an id is never the
-    copy of another, nor is one whose id is the smallest among equal texts.
+    The first row of each batch also carries the numbers of the batch's words.
     """
-    own_codes = clashing_words(dictionary(docs))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            starts, _, counts = term_matrix(batch["text"], own_codes)
+            if not batch.num_rows:
+                continue
+            starts, _, counts, known = term_matrix(batch["text"], own_codes)
             distinct, words = np.diff(starts), np.diff(np.concatenate([[0], np.cumsum(counts)])[starts])
             texts = [text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()]
             points, capitals, symbols = characters(texts)
             fails = [words < LEAST_WORDS, 100 * distinct < LEAST_DISTINCT_PERCENT * words, 100 * capitals > MOST_CAPITALS_PERCENT * points, symbols > 0]
             failed = sum(fail.astype(np.int32) << at for at, fail in enumerate(fails))
             digests = pa.array([hashlib.sha256(text).digest() for text in texts], pa.binary())
-            yield pa.record_batch([batch["doc_id"], batch["part"], digests, pa.array(failed, pa.int32())], ["doc_id", "part", "text_sha256", "failed"])
+            terms = [pa.array([numbers, *[None] * (len(texts) - 1)], pa.list_(pa.int64())) for numbers in known]
+            columns = [batch["doc_id"], batch["part"], digests, pa.array(failed, pa.int32()), *terms]
+            yield pa.record_batch(columns, ["doc_id", "part", "text_sha256", "failed", "codes", "checks"])
+
+    return docs.mapInArrow(judge, "doc_id long, part string, text_sha256 binary, failed int, codes array<long>, checks array<long>")
+
 
+def failures(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: (doc_id, part, failed), ``failed`` with one bit for each filter that it fails.
+
+    A row sum of the matrix is the number of words of a text, the filled cells of the row are its different words.
+    Should words of the corpus share a number, the texts are judged again with these told apart.
+    ``part`` is the source. A null text or source counts as empty. A row without an id is never the
+    copy of another, nor is one whose id is the smallest among equal texts.
+    """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("source", F.lit("")).alias("part"), "text")
-    judged = written(rows.mapInArrow(judge, "doc_id long, part string, text_sha256 binary, failed int"), "judged")
+    judged = written(judged_texts(rows, {}), "judged")
+    if own_codes := clashing_codes(judged):
+        judged = written(judged_texts(rows, own_codes), "judged")
+    judged = judged.drop("codes", "checks")
     copied = judged.groupBy("text_sha256").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copy = F.when(F.col("doc_id") > F.col("first"), 1 << FILTERS.index("E")).otherwise(0)
     return judged.join(copied, "text_sha256", "left").select("doc_id", "part", F.col("failed").bitwiseOR(copy).alias("failed"))

@@ -9,11 +9,12 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from ledgerflow.llm import filter_audit, spelling
-from ledgerflow.llm.filter_audit import audit, clashing_words, dictionary, term_matrix
+from ledgerflow.llm.filter_audit import audit, clashing_codes, judged_texts, term_matrix, word_codes
 from ledgerflow.llm.simhash_copies import near_fingerprints, simhash_groups
 from ledgerflow.llm.spelling import spelling_variants
 
@@ -70,19 +71,21 @@ def test_audit_matches_every_order_by_hand(spark):
 
 
 def test_words_that_share_a_code_are_told_apart(spark, monkeypatch):
-    docs = spark.createDataFrame([(1, "red green blue green"), (2, "red  blue\tblack"), (3, None)], "doc_id long, text string")
-    words = dictionary(docs).cache()
-    assert sorted(row.word for row in words.collect()) == ["black", "blue", "green", "red"]
-    assert clashing_words(words) == {}
-    own = clashing_words(words.selectExpr("if(word < 'c', 7, code) as code", "word"))
-    assert own == {"black": -1, "blue": -2}
-    import pyarrow as pa
-
-    monkeypatch.setattr(filter_audit, "word_code", lambda word: 7)
-    starts, codes, counts = term_matrix(pa.array(["blue black blue", None, "black"]), own)
+    docs = spark.createDataFrame([(1, "a", "red green blue green"), (2, "a", "red  blue\tblack"), (3, "b", None)], "doc_id long, part string, text string")
+    judged = judged_texts(docs.coalesce(1), {}).cache()
+    codes, checks = (numbers.tolist() for numbers in word_codes([b"red", b"green", b"blue", b"black"]))
+    first = judged.where("codes is not null").first()
+    assert (sorted(first.codes), sorted(first.checks)) == (sorted(codes), sorted(checks))
+    assert clashing_codes(judged) == {}
+    shared = spark.createDataFrame([([7, 7, 8], [1, 2, 3]), ([7, 9], [1, 4]), (None, None)], "codes array<long>, checks array<long>")
+    assert clashing_codes(shared) == {(7, 1): -1, (7, 2): -2}
+
+    monkeypatch.setattr(filter_audit, "word_codes", lambda words: (np.full(len(words), 7), np.array([len(word) for word in words])))
+    texts = pa.array(["blue black blue", None, "black"])
+    assert np.diff(term_matrix(texts, {})[0]).tolist() == [1, 0, 1]
+    starts, columns, counts, _ = term_matrix(texts, {(7, 4): -2, (7, 5): -1})
     assert starts.tolist() == [0, 2, 2, 3]
-    assert sorted(zip(codes[:2].tolist(), counts[:2].tolist(), strict=True)) == [(-2, 2), (-1, 1)]
-    assert codes[2] == -1
+    assert (columns.tolist(), counts.tolist()) == ([-2, -1, -1], [2, 1, 1])
 
 
 def fingerprint(text: str | None, width: int) -> int:
