@@ -79,6 +79,9 @@ SOURCE_COLUMN = "fonte"
 CALENDAR_COLUMNS = ("ano", "mes")
 
 REJECTION_REASON = "Falha de Integridade ou Nulos"
+# Why a CSV record with more fields than its header is in the quarantine, and the name of that failure.
+MALFORMED_REASON = "Registro Malformado"
+MALFORMED = "malformed"
 
 # Names of the three integrity rules, in the order they are reported.
 RULE_NAMES = ("required", "positive", "reconcile")

@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerflow.session import fresh_dir
+
 
 class StreamedDatasetError(ValueError):
     """A batch write was aimed at a dataset that a stream has written."""
@@ -35,6 +37,21 @@ def refuse_streamed(spark: SparkSession, path: str) -> None:
         raise StreamedDatasetError(f"{path} was written by a stream; give the batch run a root of its own")
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """The rows written once to the cluster's shared folder, for several outputs to read.
+
+    Unlike cached rows they outlive lost executors, and filters and column selections reach the files.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_text_columns(schema: T.StructType, names: Sequence[str]) -> T.StructType:
+    """The schema with further columns of text, as feeds with columns of their own bring them."""
+    return T.StructType([*schema.fields, *[T.StructField(name, T.StringType()) for name in names]])
+
+
 def rebalanced(df: DataFrame, partition_cols: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Rows of one partition value together, so that it gets few files; large ones are split again at run time."""
     if tasks:
