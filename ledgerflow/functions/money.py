@@ -35,3 +35,10 @@ def large_sum(col: Column | str) -> Column:
     """The sum of the values that :func:`exact_sum_state` leaves out, 0 when there are none."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.sum(F.when(F.abs(c) >= LARGE, c)), F.lit(0.0))
+
+
+def sum_sql(column: str) -> str:
+    """DuckDB expression of :func:`exact_sum`, used by the tests."""
+    fits = f"CAST(SUM(CASE WHEN abs({column}) < {LARGE} THEN CAST({column} AS DECIMAL(28,6)) END) AS DOUBLE)"
+    large = f"SUM(CASE WHEN abs({column}) >= {LARGE} THEN {column} END)"
+    return f"coalesce({fits} + {large}, {fits}, {large})"

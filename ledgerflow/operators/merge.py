@@ -27,9 +27,10 @@ def latest_sales(rows: DataFrame) -> DataFrame:
 
 _COLUMNS = ", ".join(SILVER_COLUMNS)
 
+STORED_AND_FEEDS_SQL = f"SELECT {_COLUMNS} FROM silver_archive UNION ALL SELECT {_COLUMNS} FROM ({SILVER_BUILD_SQL}) AS s"
+
 ALL_SALES_SQL = f"""
-SELECT {_COLUMNS} FROM silver_archive
-UNION ALL SELECT {_COLUMNS} FROM ({SILVER_BUILD_SQL}) AS s
+{STORED_AND_FEEDS_SQL}
 UNION ALL SELECT {_COLUMNS} FROM ({CSV_DELIVERY_RUN_SQL}) AS d WHERE destino = 'silver'
 """
 

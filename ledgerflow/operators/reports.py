@@ -76,12 +76,12 @@ def monthly_pnl(gold: DataFrame, run_date: str | None, batch: str | None = None)
     )
 
 
-def daily_finance(gold: DataFrame) -> DataFrame:
-    """Per sale day and unit: revenue, sum of unit costs (not times quantity) and number of rows."""
+def daily_finance(gold: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per sale day and unit (and per ``by`` columns): revenue, sum of unit costs (not times quantity) and number of rows."""
     keys = ["data", "holding"]
     return (
         _keyed(gold, keys)
-        .groupBy(*keys)
+        .groupBy(*by, *keys)
         .agg(
             exact_sum("valor_total_transacao").alias("receita_bruta"),
             exact_sum("custo_unitario").alias("custo_unitario"),

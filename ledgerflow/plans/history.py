@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.money import exact_sum_state, large_sum
+from ledgerflow.functions.money import exact_sum_state, large_sum, sum_sql
+from ledgerflow.operators.deliveries import CSV_DELIVERY_RUN_SQL
 from ledgerflow.operators.enrich import gold_rows
+from ledgerflow.operators.gate import QUARANTINE_ROWS_SQL
 from ledgerflow.operators.ingest import union_all
-from ledgerflow.operators.merge import SALE_KEY, latest_sales
+from ledgerflow.operators.merge import SALE_KEY, SILVER_MERGE_SQL, STORED_AND_FEEDS_SQL, latest_sales, latest_sales_sql
 from ledgerflow.operators.reports import DEFAULT_COMMISSION_RATE, daily_finance, monthly_pnl
 from ledgerflow.schema import CALENDAR_COLUMNS, COMMISSIONS_SCHEMA, GOLD_SCHEMA, PNL_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from ledgerflow.sources.datasets import staged
@@ -33,7 +35,7 @@ GOLD = "gold_consolidated"
 COMMISSIONS = "gold_commissions"
 PNL = "gold_pnl"
 
-#: Size of a buyer sketch as a power of two: estimates are within 1 % in more than 99 of 100 cases.
+#: Size of a buyer sketch as a power of two. The standard error of an estimate is then below half a percent.
 SKETCH_BITS = 16
 
 
@@ -55,21 +57,16 @@ def seller_month_sums(gold: DataFrame) -> DataFrame:
 
 
 def buyer_sketches(gold: DataFrame) -> DataFrame:
-    """Per unit and month a HyperLogLog sketch of its buyers; sketches of several months merge to one of the whole period."""
-    buyers = gold.dropna(subset=["holding", "id_cliente", *CALENDAR_COLUMNS])
-    return buyers.groupBy("holding", *CALENDAR_COLUMNS).agg(F.hll_sketch_agg("id_cliente", F.lit(SKETCH_BITS)).alias("compradores"))
-
-
-def daily_sums(gold: DataFrame) -> DataFrame:
-    daily = daily_finance(gold)
-    return daily.withColumns({"ano": F.year("data"), "mes": F.month("data")})
+    """Per unit and month of sale a HyperLogLog sketch of its buyers; sketches of several months merge to one of the whole period."""
+    buyers = gold.dropna(subset=["holding", "id_cliente", "data"]).withColumn("inicio", F.trunc("data", "month"))
+    return buyers.groupBy("holding", "inicio", *CALENDAR_COLUMNS).agg(F.hll_sketch_agg("id_cliente", F.lit(SKETCH_BITS)).alias("compradores"))
 
 
 #: Summaries kept by month: dataset -> how it follows from the gold rows of a month.
 SUMMARIES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "resumo_pnl": lambda gold: monthly_pnl(gold, None).drop("execution_date"),
     "resumo_vendedores": seller_month_sums,
-    "resumo_diario": daily_sums,
+    "resumo_diario": lambda gold: daily_finance(gold, CALENDAR_COLUMNS),
     "resumo_compradores": buyer_sketches,
 }
 
@@ -112,8 +109,9 @@ def merge_sales(version: Version, accepted: DataFrame, rejected: DataFrame | Non
 
 
 def update_gold(draft: Draft, spark: SparkSession, sources: Sequence[str]) -> Draft:
-    """Gold and the monthly summaries of the touched months, built anew from merged silver."""
-    version, months = draft.version, draft.months
+    """Gold and the monthly summaries of the touched months, and of those that gold lacks, built anew from merged silver."""
+    version, stored = draft.version, {partition(folder) for folder in draft.version.folders.get(GOLD, [])}
+    months = draft.months | {partition(folder) for source in sources for folder in version.folders.get(silver_dataset(source), [])} - stored
     if not months:
         return draft
     silver = union_all([read_folders(spark, version.only(silver_dataset(s), months), silver_dataset(s), SILVER_SCHEMA) for s in sources])
@@ -153,6 +151,28 @@ def finish_run(draft: Draft, spark: SparkSession, run_date: str, sources: Sequen
     return publish(spark, update_reports(update_gold(draft, spark, sources), spark, run_date, rate).version)
 
 
+def merge_and_report(
+    spark: SparkSession, version: Version, accepted: DataFrame, rejected: DataFrame | None, run_date: str, sources: Sequence[str],
+    rate: float = DEFAULT_COMMISSION_RATE,
+) -> Version:
+    """A whole run on top of ``version``: sales merged, rejects kept, gold and reports renewed, all published in one step."""
+    return finish_run(merge_sales(version, accepted, rejected, sources), spark, run_date, sources, rate)
+
+
+def pnl_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per unit and month the P&L before and after a run; the side that has no sales there is null."""
+    old = before.toDF("holding", "ano", "mes", "receita_anterior", "custo_anterior", "margem_anterior")
+    return old.join(after, ["holding", "ano", "mes"], "full").select(*old.columns, "receita_total", "custo_total", "margem_bruta_consolidada")
+
+
+def buyers_by_period(sketches: DataFrame) -> DataFrame:
+    """Distinct buyers per unit and month, quarter and year, estimated from the stored monthly sketches alone."""
+    periods = {"mes": "month", "trimestre": "quarter", "ano": "year"}
+    starts = F.explode(F.array(*[F.struct(F.lit(name).alias("periodo"), F.trunc("inicio", unit).alias("inicio")) for name, unit in periods.items()]))
+    merged = sketches.select("holding", "compradores", starts.alias("p")).groupBy("holding", "p.periodo", "p.inicio").agg(F.hll_union_agg("compradores").alias("todos"))
+    return merged.select("holding", "periodo", "inicio", F.hll_sketch_estimate("todos").cast("double").alias("compradores"))
+
+
 def restore_history(spark: SparkSession, root: str, archive: DataFrame, sources: Sequence[str]) -> Version:
     """A new root whose silver holds the sales of ``archive``."""
     return publish(spark, merge_sales(Version(root), archive, None, sources).version)
@@ -170,3 +190,49 @@ def dataset_sizes(spark: SparkSession, version: Version, sources: Sequence[str])
         read_folders(spark, version, name, schema).agg(F.count("*").alias("linhas")).select(F.lit(name).alias("dataset"), "linhas")
         for name, schema in schemas.items()
     ])
+
+
+# DuckDB statements of the same results, used by the tests.
+
+_GOLD = "SELECT *, custo_unitario * quantidade AS custo, valor_total_transacao - custo_unitario * quantidade AS margem FROM ({}) AS s"
+
+
+def _sums_sql(rows_sql: str, names: tuple[str, str, str]) -> str:
+    sums = ", ".join(f"{sum_sql(c)} AS {name}" for c, name in zip(("valor_total_transacao", "custo", "margem"), names, strict=True))
+    return f"SELECT holding, ano, mes, {sums} FROM ({_GOLD.format(rows_sql)}) AS g WHERE holding IS NOT NULL AND ano IS NOT NULL AND mes IS NOT NULL GROUP BY ALL"
+
+
+REPORT_UPDATE_SQL = f"""
+SELECT holding, ano, mes, receita_anterior, custo_anterior, margem_anterior, receita_total, custo_total, margem_bruta_consolidada
+FROM ({_sums_sql(latest_sales_sql("SELECT * FROM silver_archive"), ("receita_anterior", "custo_anterior", "margem_anterior"))}) AS b
+FULL JOIN ({_sums_sql(SILVER_MERGE_SQL, ("receita_total", "custo_total", "margem_bruta_consolidada"))}) AS a USING (holding, ano, mes)
+"""
+
+
+def _sizes_sql(attempt: int, silver: str, refused: str, earlier: str | None = None) -> str:
+    def reports(rows: str, keys: str, dataset: str) -> str:
+        return f"SELECT '{dataset}' AS dataset, {keys} FROM {rows} WHERE {' AND '.join(f'{key} IS NOT NULL' for key in keys.split(', '))} GROUP BY ALL"
+
+    snapshots = [reports(rows, keys, name) for rows in (silver, earlier) if rows for keys, name in (("id_vendedor, holding", COMMISSIONS), ("ano, mes, holding", PNL))]
+    return " UNION ALL ".join([
+        f"SELECT {attempt} AS tentativa, 'silver_' || f AS dataset, (SELECT COUNT(*) FROM {silver} WHERE fonte = f) AS linhas FROM (VALUES ('tech'), ('retail')) AS v(f)",
+        f"SELECT {attempt}, '{GOLD}', COUNT(*) FROM {silver}", f"SELECT {attempt}, '{QUARANTINE}', ({refused})",
+        *[f"SELECT {attempt}, '{name}', {' + '.join(f'(SELECT COUNT(*) FROM ({s}) AS r)' for s in snapshots if name in s)}" for name in (COMMISSIONS, PNL)],
+    ])
+
+
+_REFUSED = f"SELECT COUNT(*) FROM ({QUARANTINE_ROWS_SQL}) AS q"
+_REFUSED_FILES = f"({_REFUSED}) + (SELECT COUNT(*) FROM ({CSV_DELIVERY_RUN_SQL}) AS d WHERE destino = 'quarantine')"
+FULL_HISTORY_RUN_SQL = f"""
+WITH feeds AS ({latest_sales_sql(STORED_AND_FEEDS_SQL)}), everything AS ({SILVER_MERGE_SQL})
+{_sizes_sql(1, "feeds", _REFUSED)} UNION ALL {_sizes_sql(2, "feeds", _REFUSED)}
+UNION ALL {_sizes_sql(3, "everything", f"SELECT {_REFUSED_FILES}", "feeds")}
+"""
+
+BUYERS_BY_PERIOD_SQL = f"""
+SELECT holding, periodo, CAST(date_trunc(CASE periodo WHEN 'mes' THEN 'month' WHEN 'trimestre' THEN 'quarter' ELSE 'year' END, data) AS DATE) AS inicio,
+       CAST(COUNT(DISTINCT id_cliente) AS DOUBLE) AS compradores
+FROM ({SILVER_MERGE_SQL}) AS s, (VALUES ('mes'), ('trimestre'), ('ano')) AS p(periodo)
+WHERE holding IS NOT NULL AND id_cliente IS NOT NULL AND data IS NOT NULL
+GROUP BY ALL
+"""

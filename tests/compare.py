@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("feed_tech", "feed_retail", "silver_archive", "product_catalog", "seller_roster")
+TABLES = ("feed_tech", "feed_retail", "silver_archive", "product_catalog", "seller_roster", "feed_files")
 
 
 def tables_dir(scale: str) -> str:
