@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.text import written
 from ledgerflow.tables import table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S)
+#: A tag, up to its end outside quotes or, if a quote is never closed, to the next ``>``; or a declaration. None of it is tried twice.
+TAG = r"""<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^'"<>]++)*+(?=>)|[^>]*+)>|<[!?/][^>]*+>"""
+TOKEN, COMMENT_OR_TOKEN = re.compile(TAG), re.compile(f"<!--.*?-->|{TAG}", re.S)
+#: A tag that the page ends in: its name, and the attributes that have a value.
+CUT_TAG = re.compile(r"""</?[a-zA-Z][^\s<]*+(?:\s++[\w:-]++\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s<]*+))*+|<!--|<[!?/]""")
+#: Elements within more than so many others count as their neighbours, as in browsers.
+MOST_OPEN = 512
 #: Elements whose content is not markup, or is none of the text.
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "object"}
+SCRIPTS = {"script", "style"}
+RAW = SCRIPTS | {"title", "textarea", "noscript", "template", "iframe", "svg", "select", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements, and words of a class, id or role, that mark what is never the article, however long it is.
@@ -74,8 +81,9 @@ def framed_blocks(page: str | None) -> Iterator[tuple[str, bool, int, tuple[int,
 
     The path names the open elements with their classes. Aside is 1 in what is never the article and 2
     in what is hidden. Frames are the places in the page, from 1, of the open elements that are side
-    matter or a wrapper; the first ``outer`` of them are around an article and say nothing of it. Tags that were never closed end with what holds them; a block starts or
-    ends wherever an element does that is not part of a line.
+    matter or a wrapper; the first ``outer`` of them are around an article and say nothing of it. Tags that were never closed
+    end with what holds them, and only a script or style sheet that was never closed takes the rest of the page with it. A block
+    starts or ends wherever an element does that is not part of a line. The time grows with the length of the page, whatever is in it.
     """
     page = page or ""
     open_: list[tuple[str, str, bool, int, tuple[int, ...], int]] = [("", "", False, 0, (), 0)]
@@ -89,7 +97,9 @@ def framed_blocks(page: str | None) -> Iterator[tuple[str, bool, int, tuple[int,
             holder = next(element for element in reversed(open_) if element[0] not in INLINE)
             yield holder[1], *open_[-1][2:], text
 
-    while match := TOKEN.search(page, at):
+    last_tag, last_comment = page.rfind(">") + 1, page.rfind("-->")
+    unclosed: set[str] = set()
+    while match := (COMMENT_OR_TOKEN if at <= last_comment else TOKEN).search(page, at, last_tag):
         parts.append(page[at : match.start()])
         at = match.end()
         closes, name, attributes = match[1], (match[2] or "").lower(), match[3] or ""
@@ -102,8 +112,13 @@ def framed_blocks(page: str | None) -> Iterator[tuple[str, bool, int, tuple[int,
             yield from block()
         if name in RAW:
             if not closes and not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                end = None if name in unclosed else re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+                if end:
+                    at = end.end()
+                elif name in SCRIPTS:
+                    at = len(page)
+                else:
+                    unclosed.add(name)
         elif closes:
             depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == name), None)
             if depth:
@@ -113,6 +128,8 @@ def framed_blocks(page: str | None) -> Iterator[tuple[str, bool, int, tuple[int,
                 depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] not in INLINE), 0)
                 if open_[depth][0] == "p":
                     del open_[depth:]
+            if len(open_) > MOST_OPEN:
+                open_.pop()
             _, path, article, aside, frames, outer = open_[-1]
             names = [word for found in NAMES.findall(attributes) for word in "".join(found).split()]
             root = name in ("article", "main")
@@ -129,7 +146,7 @@ def framed_blocks(page: str | None) -> Iterator[tuple[str, bool, int, tuple[int,
                 elif name in FRAME or any(map(FRAME_NAMES.fullmatch, names)):
                     frames = (*frames, match.end())
             open_.append((name, f"{path}/{name}{''.join('.' + word for word in sorted(names))}", article or root, aside, frames, outer))
-    parts.append(page[at:] if not page[at:].lstrip().startswith("<") else "")
+    parts.append(CUT_TAG.sub(" ", page[at:]))
     yield from block()
 
 

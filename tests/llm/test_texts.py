@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -161,6 +162,31 @@ int main(int argc, char **argv) {
     assert failed == {**dict.fromkeys(range(len(clean))), len(clean): "symbols", len(clean) + 1: "word_length"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<3 is a heart, and 1 < 2", "<3 is a heart, and 1 < 2"),
+    ("<p>One</p><3 is a heart", "One|<3 is a heart"),
+    ("<p>One</p>Two <a href='http://a.example/x y", "One|Two"),
+    ("<p>One <b", "One"),
+    ("<p>One <b>two</b> <i never closed", "One two never closed"),
+    ('<p>One <a href="x>two</a> three</p>', "One two three"),
+    ('<p title="1 > 0">One</p>', "One"),
+    ("One<select><option>a</option><p>Two</p>", "One|a|Two"),
+    ("One<svg><p>Two</p><iframe src=x><p>Three</p><object><p>Four</p>", "One|Two|Three|Four"),
+    ("One<svg><text>No</text></svg> two<script>var a = '<p>no</p>'", "One two"),
+    ("One<!-- no > no --><p>Two</p><!-- open <p>Three</p>", "One|Two|Three"),
+    ("<div>" * 2000 + "Deep</div>" * 2000 + "<p>End</p>", "|".join(["Deep"] * 2000 + ["End"])),
+])
+def test_broken_markup_loses_no_text(page, text):
+    assert "|".join(block for *_, block in blocks(page)) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", '<a ">" ', "<svg>", "<!-- ", "<div>", "<div class=a>x</b>", "<p>", "</p>", "<", "<!", '<a b="'])
+def test_time_grows_with_the_page(part):
+    started = time.process_time()
+    list(blocks(part * (400_000 // len(part)) + "'>"))
+    assert time.process_time() - started < 10
+
+
 def site_texts(spark, pages: list[str]) -> list[str]:
     rows = [(i, f"https://a.example/{i}", page) for i, page in enumerate(pages)]
     return [r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
