@@ -224,6 +224,17 @@ def test_sources_reach_their_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_come_near_their_target(spark):
+    draw = random.Random(8)
+    rows = [(i, "w " * min(3000, int(draw.lognormvariate(4.5, 1))), f"s{i % 7}", 1, "of", 2.0, "seed") for i in range(350)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int, of string, rate double, seed string")
+    for r in plan_mix(docs).groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target")).collect():
+        assert r.taken == pytest.approx(r.target, rel=0.1)
+    mixed = mix_sources(docs)
+    assert mixed.schema == docs.schema
+    assert {(r.size, r.of, r.rate, r.seed) for r in mixed.collect()} == {(1, "of", 2.0, "seed")}
+
+
 def test_bins_hold_every_piece_and_cost_less_than_one_length():
     draw = random.Random(6)
     sizes = [min(4096, int(draw.lognormvariate(5.5, 1.2))) for _ in range(3000)]
