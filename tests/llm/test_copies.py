@@ -123,6 +123,24 @@ def test_lines_with_a_tenth_of_their_words_changed_are_found(spark):
     assert all(gone[length] >= 90 for length in lengths)
 
 
+def test_line_ends_and_outer_spaces_make_no_difference(spark):
+    rows = [(1, "one line of the text\r\n\r\nend\r\n"), (2, "  One line of the text\nown\nend")]
+    texts = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts == {1: rows[0][1], 2: "own"}
+
+
+def test_lines_with_a_common_opening_match_by_the_rest(spark):
+    draw = random.Random(11)
+    rows = []
+    for i in range(150):
+        line = ["offers", "of", "this", "week", *("".join(draw.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(8))]
+        changed = [*line[:7], "other", *line[8:]]
+        rows += [(i, " ".join(line)), (1000 + i, " ".join(changed))]
+    texts = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [texts[i] for i in range(150)] == [text for doc_id, text in rows if doc_id < 1000]
+    assert {texts[1000 + i] for i in range(150)} == {""}
+
+
 def test_components_follow_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
