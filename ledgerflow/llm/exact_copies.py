@@ -67,10 +67,21 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that ``copy_groups`` drops."""
-    dropped = copy_groups(docs).where("not kept").select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_text"))
-    text = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (text == F.col("gone_text")), "left_anti")
+    """The rows of ``docs`` that ``copy_groups`` keeps. Of rows equal in id and text one stays, the first by its other columns."""
+    groups = copy_groups(docs)
+    text = F.sha2(ascii_lower(F.coalesce(docs["text"], F.lit(""))), 256)
+
+    def same(rows: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(rows["doc_id"]) & (text == rows["text_sha256"])
+
+    gone = groups.where("not kept")
+    left = docs.join(gone, same(gone), "left_anti")
+    again = groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
+    if again.isEmpty():
+        return left
+    row = F.struct(*docs.columns)
+    once = left.join(again, same(again), "left_semi").groupBy(docs["doc_id"], text).agg(F.min_by(row, F.to_json(row)).alias("row"))
+    return left.join(again, same(again), "left_anti").unionByName(once.select("row.*"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

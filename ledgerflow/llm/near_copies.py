@@ -155,8 +155,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of each component of ``near_copy_groups``: the one that names it. Rows without an id stay."""
     gone = near_copy_groups(docs, width, percent).where("doc_id <> component_id").select("doc_id", "text_hash").distinct()
-    gone = gone.toDF("gone_id", "gone_text")
-    return docs.join(gone, (docs["doc_id"] == F.col("gone_id")) & (F.xxhash64(docs["text"]) == F.col("gone_text")), "left_anti")
+    return docs.join(gone, (docs["doc_id"] == gone["doc_id"]) & (F.xxhash64(docs["text"]) == gone["text_hash"]), "left_anti")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,7 +73,23 @@ def test_copy_groups_match_equal_texts(spark):
     expected = Counter((row[0], keep[text], norm.count(text), row[0] == keep[text], hashlib.sha256(text.encode()).hexdigest()) for row, text in zip(rows, norm, strict=True))
     docs = spark.createDataFrame(rows, SCHEMA)
     assert Counter(tuple(r) for r in copy_groups(docs).collect()) == expected
-    assert Counter(r.doc_id for r in drop_copies(docs).collect()) == Counter(row[0] for row, text in zip(rows, norm, strict=True) if row[0] == keep[text])
+    assert Counter(r.doc_id for r in drop_copies(docs).collect()) == Counter({row[0] for row, text in zip(rows, norm, strict=True) if row[0] == keep[text]})
+
+
+@pytest.mark.parametrize("job", [drop_copies, drop_near_copies])
+def test_no_column_name_is_reserved_when_copies_go(spark, job):
+    columns = ["gone_id", "gone_text", "text_sha256", "text_hash", "component_id", "keep_id", "kept", "count", "row"]
+    words = "one text of a few words that two documents share"
+    docs = spark.createDataFrame([(i, words, *"abcdefghi") for i in (1, 2)], f"doc_id long, text string, {', '.join(f'{c} string' for c in columns)}")
+    left = job(docs).collect()
+    assert len(left) == 1
+    assert tuple(left[0])[1:] == (words, *"abcdefghi")
+
+
+def test_rows_equal_in_id_and_text_leave_one(spark):
+    docs = spark.createDataFrame([(1, "a", "y"), (1, "A", "x"), (1, "a", "x"), (2, None, "z"), (2, None, "z"), (None, "b", "w"), (None, "b", "v")], "doc_id long, text string, row string")
+    left = {tuple(r) for r in drop_copies(docs).collect()}
+    assert left == {(1, "A", "x"), (2, None, "z"), (None, "b", "v")}
 
 
 def test_chunks_join_to_the_text_and_are_stored_once(spark):
