@@ -132,8 +132,8 @@ def generate_transactions(
 
 
 def row_key(df: DataFrame) -> Column:
-    """A content hash of a row, used as its key for draws when a table has no id."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+    """A content hash of a row, used as its key for draws when a table has no id. It tells which columns are null."""
+    return F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
 
 
 def inject_faults(df: DataFrame, seed: int = 42, rates: dict[str, float] | None = None, key: Column | None = None) -> DataFrame:

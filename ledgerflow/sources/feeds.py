@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.schema import DELIVERY_COLUMNS, FEED_CSV_COLUMNS, RUN_COLUMNS
+from ledgerflow.sources.deliveries import MALFORMED_COLUMN, csv_fields
 
 # Source name -> table name of its feed.
 FEED_TABLES = {"tech": "feed_tech", "retail": "feed_retail"}
@@ -93,27 +94,39 @@ def read_feed_csv(
 ) -> DataFrame:
     """CSV files with a header, every column as text, bound by the header's names.
 
+    A record with more fields than the header keeps its text in ``registro`` and has
+    nulls in all columns, so the quality gate rejects it instead of passing a trimmed row.
+    Fields that a record lacks are null.
+
     ``arquivo`` comes from the file name and ``recebido_em`` from the file's
     modification time unless the files carry them as columns. ``multi_line``
     allows quoted line breaks, which feeds may hold, but stops Spark from splitting
     a file; turn it off for large files known to have none.
     """
     header = csv_header(spark, path, multi_line)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*header, MALFORMED_COLUMN)])
     df = (
         spark.read.options(**CSV_READ_OPTIONS)
         .option("multiLine", str(multi_line).lower())
         .option("mode", mode)
+        .option("columnNameOfCorruptRecord", MALFORMED_COLUMN)
+        .option("columnPruning", "false")  # a record's fields are only counted when all are read
         .schema(schema)
         .csv(path)
     )
+    malformed = F.size(csv_fields(F.col(MALFORMED_COLUMN))) > len(header)
+    df = df.select(
+        *[F.when(malformed, None).otherwise(F.col(f"`{c}`")).alias(c) for c in header],
+        F.when(malformed, F.col(MALFORMED_COLUMN)).alias(MALFORMED_COLUMN),
+        "_metadata",
+    )
     if "arquivo" not in header:
         df = df.withColumn("arquivo", F.col("_metadata.file_name"))
     if "recebido_em" in header:
         df = df.withColumn("recebido_em", F.to_timestamp("recebido_em", ARRIVAL_FORMAT))
     else:
         df = df.withColumn("recebido_em", F.col("_metadata.file_modification_time"))
-    return df
+    return df.drop("_metadata")
 
 
 def feed_paths(tables_dir: str) -> dict[str, str]:

@@ -120,3 +120,12 @@ def test_each_gate_gets_its_own_metrics_name(spark):
     left = clean_rows(with_verdict(typed_sales(spark)))
     right = rejected_rows(with_verdict(typed_sales(spark)))
     assert left.unionByName(right, allowMissingColumns=True).count() == 5
+
+
+def test_csv_records_with_too_many_fields_are_rejected_whole(spark, workdir):
+    with open(f"{workdir}/feed.csv", "w", encoding="utf-8", newline="") as file:
+        file.write('id_transacao,holding,item_vendido\nT1,A,"pen, blue"\nT2,A,pen, blue\nT3,A\n')
+    text = read_feed_csv(spark, workdir)
+    rows = {(r.id_transacao, r.holding, r.item_vendido, r.registro) for r in text.collect()}
+    assert rows == {("T1", "A", "pen, blue", None), (None, None, None, "T2,A,pen, blue"), ("T3", "A", None, None)}
+    assert text.select("id_transacao").where("id_transacao = 'T2'").count() == 0
