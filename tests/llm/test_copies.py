@@ -145,6 +145,11 @@ def test_line_ends_and_outer_spaces_make_no_difference(spark):
     assert texts == {1: rows[0][1], 2: "own"}
 
 
+def test_no_column_name_is_reserved_when_lines_go(spark):
+    docs = spark.createDataFrame([(1, "x", "one line", "y"), (2, "z", "one line\nown", "w")], "doc_id long, dropped string, text string, text_hash string")
+    assert {tuple(r) for r in drop_repeated_lines(docs).collect()} == {(1, "x", "one line", "y"), (2, "z", "own", "w")}
+
+
 def test_lines_with_a_common_opening_match_by_the_rest(spark):
     draw = random.Random(11)
     rows = []
