@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.deliveries import CSV_DELIVERY_RUN_SQL
 from ledgerflow.operators.enrich import SILVER_BUILD_SQL
-from ledgerflow.schema import SILVER_COLUMNS
+from ledgerflow.schema import CALENDAR_COLUMNS, SILVER_COLUMNS
 
 #: A sale: the source and the id it gave, as stored.
 SALE_KEY = ("fonte", "id_transacao")
@@ -23,6 +23,29 @@ def latest_sales(rows: DataFrame) -> DataFrame:
     return rows.withColumn("posto", F.rank().over(newest)).where("posto = 1").drop("posto").distinct()
 
 
+def moved_sales(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """A mark (sale, ano, mes, recebido_em) for each month with rows of a sale that has them in several, if ``incoming`` has the sale.
+
+    ``recebido_em`` is the latest of all its rows. Only keys are shuffled.
+    """
+    columns, sale, month = [*SALE_KEY, *CALENDAR_COLUMNS, "recebido_em"], Window.partitionBy(*SALE_KEY), F.struct(*CALENDAR_COLUMNS)
+    rows = stored.select(*columns, F.lit(False).alias("novo")).unionByName(incoming.select(*columns, F.lit(True).alias("novo")))
+    seen = rows.withColumns({"varios": ~F.min(month).over(sale).eqNullSafe(F.max(month).over(sale)), "enviado": F.max("novo").over(sale), "ultimo": F.max("recebido_em").over(sale)})
+    return seen.where("varios and enviado").select(*SALE_KEY, *CALENDAR_COLUMNS, F.col("ultimo").alias("recebido_em")).distinct()
+
+
+def latest_sales_by_month(rows: DataFrame, moved: DataFrame, pieces: int) -> DataFrame:
+    """The rows that :func:`latest_sales` keeps, those of a month together in ``pieces`` tasks at most, ready to be written by month.
+
+    The marks of :func:`moved_sales` take part as rows, so a sale that was sent again with another month
+    loses its older rows although no task sees both months. Whole rows are shuffled only once.
+    """
+    both = rows.withColumn("marca", F.lit(False)).unionByName(moved.withColumn("marca", F.lit(True)), allowMissingColumns=True)
+    dealt = both.withColumn("parte", F.pmod(F.xxhash64(*SALE_KEY), F.lit(pieces))).repartition(*CALENDAR_COLUMNS, "parte")
+    newest = Window.partitionBy(*CALENDAR_COLUMNS, "parte", *SALE_KEY).orderBy(F.desc("recebido_em"))
+    return dealt.withColumn("posto", F.rank().over(newest)).where("posto = 1 and not marca").distinct().select(*rows.columns)
+
+
 # DuckDB statement of the merge of ``silver_archive`` with the accepted rows of feeds and deliveries, used by the tests.
 
 _COLUMNS = ", ".join(SILVER_COLUMNS)

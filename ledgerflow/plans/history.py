@@ -24,7 +24,7 @@ from ledgerflow.operators.deliveries import CSV_DELIVERY_RUN_SQL
 from ledgerflow.operators.enrich import gold_rows
 from ledgerflow.operators.gate import QUARANTINE_ROWS_SQL
 from ledgerflow.operators.ingest import union_all
-from ledgerflow.operators.merge import SALE_KEY, SILVER_MERGE_SQL, STORED_AND_FEEDS_SQL, latest_sales, latest_sales_sql
+from ledgerflow.operators.merge import SILVER_MERGE_SQL, STORED_AND_FEEDS_SQL, latest_sales_by_month, latest_sales_sql, moved_sales
 from ledgerflow.operators.reports import DEFAULT_COMMISSION_RATE, daily_finance, monthly_pnl
 from ledgerflow.schema import CALENDAR_COLUMNS, COMMISSIONS_SCHEMA, GOLD_SCHEMA, PNL_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from ledgerflow.sources.datasets import staged
@@ -37,6 +37,8 @@ PNL = "gold_pnl"
 
 #: Size of a buyer sketch as a power of two. The standard error of an estimate is then below half a percent.
 SKETCH_BITS = 16
+#: Larger months than this, in rows, are merged and written by several tasks.
+TASK_ROWS = 1_000_000
 
 
 def silver_dataset(source: str) -> str:
@@ -87,21 +89,27 @@ def merge_source(draft: Draft, source: str, incoming: DataFrame) -> Draft:
     """
     spark, dataset = incoming.sparkSession, silver_dataset(source)
     stored = read_folders(spark, draft.version, dataset, SILVER_SCHEMA)
-    met = stored.join(incoming.select(*SALE_KEY).distinct(), [*SALE_KEY], "left_semi")
-    months = month_partitions(incoming) | month_partitions(met)
+    moved = staged(moved_sales(stored, incoming), "moved")
+    months = month_partitions(incoming) | month_partitions(moved)
     if not months:
         return draft
-    touched = read_folders(spark, draft.version.only(dataset, months), dataset, SILVER_SCHEMA)
-    folders = write_folders(latest_sales(touched.unionByName(incoming)), draft.version, dataset, CALENDAR_COLUMNS)
+    rows = read_folders(spark, draft.version.only(dataset, months), dataset, SILVER_SCHEMA).unionByName(incoming)
+    largest = rows.groupBy(*CALENDAR_COLUMNS).count().agg(F.max("count")).first()[0]
+    merged = latest_sales_by_month(rows, moved, 1 + largest // TASK_ROWS)
+    folders = write_folders(merged, draft.version, dataset, CALENDAR_COLUMNS, together=True)
     return Draft(draft.version.replaced(dataset, folders, months), draft.months | months)
 
 
+def merge_sources(draft: Draft, accepted: DataFrame, sources: Sequence[str]) -> Draft:
+    """``accepted`` merged source by source; it is read several times."""
+    for source in sources:
+        draft = merge_source(draft, source, accepted.select(*SILVER_SCHEMA.names).where(F.col("fonte") == source))
+    return draft
+
+
 def merge_sales(version: Version, accepted: DataFrame, rejected: DataFrame | None, sources: Sequence[str]) -> Draft:
     """Accepted rows (silver layout) merged into stored silver, rejected rows (quarantine layout) appended to the quarantine."""
-    accepted = staged(accepted.select(*SILVER_SCHEMA.names), "accepted")
-    draft = Draft(version)
-    for source in sources:
-        draft = merge_source(draft, source, accepted.where(F.col("fonte") == source))
+    draft = merge_sources(Draft(version), staged(accepted.select(*SILVER_SCHEMA.names), "accepted"), sources)
     if rejected is None:
         return draft
     folders = write_folders(rejected.select(*QUARANTINE_SCHEMA.names), version, QUARANTINE, ["motivo_rejeicao"])
@@ -174,8 +182,8 @@ def buyers_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def restore_history(spark: SparkSession, root: str, archive: DataFrame, sources: Sequence[str]) -> Version:
-    """A new root whose silver holds the sales of ``archive``."""
-    return publish(spark, merge_sales(Version(root), archive, None, sources).version)
+    """A new root whose silver holds the sales of ``archive``, a stored table."""
+    return publish(spark, merge_sources(Draft(Version(root)), archive, sources).version)
 
 
 def read_silver_history(spark: SparkSession, version: Version, sources: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerflow.sources.datasets import rebalanced
+from ledgerflow.sources.datasets import COMPRESSION, rebalanced
 
 VERSIONS = "_versoes"
 
@@ -88,11 +88,14 @@ def publish(spark: SparkSession, version: Version) -> Version:
     return replace(version, number=number)
 
 
-def write_folders(df: DataFrame, version: Version, dataset: str, partition_cols: Sequence[str]) -> list[str]:
-    """Write ``df`` to a new folder of the dataset, unseen until published; returns a folder for each partition."""
+def write_folders(df: DataFrame, version: Version, dataset: str, partition_cols: Sequence[str], together: bool = False) -> list[str]:
+    """Write ``df`` to a new folder of the dataset, unseen until published; returns a folder for each partition.
+
+    ``together`` says that the rows of a partition are in few tasks already; they are not shuffled then.
+    """
     base = f"{version.root}/{dataset}"
     path = f"{base}/versao={uuid4().hex}"
-    rebalanced(df, partition_cols).write.partitionBy(*partition_cols).parquet(path)
+    (df if together else rebalanced(df, partition_cols)).write.option("compression", COMPRESSION).partitionBy(*partition_cols).parquet(path)
     files = df.sparkSession.read.schema(df.schema).parquet(path).inputFiles()
     return sorted({unquote(file).rpartition(f"/{dataset}/")[2].rpartition("/")[0] for file in files})
 

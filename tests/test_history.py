@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 
 import compare
 from ledgerflow import delivery_jobs
+from ledgerflow.operators.merge import latest_sales, latest_sales_by_month, moved_sales
 from ledgerflow.operators.rejects import reject_rate_alarm
 from ledgerflow.plans import history
 from ledgerflow.schema import SILVER_SCHEMA
@@ -62,6 +65,18 @@ def test_stopped_run_changes_nothing_and_summaries_equal_a_full_count(spark, wor
         publish(spark, first)
 
 
+@pytest.mark.parametrize("pieces", [1, 3])
+def test_sales_merged_by_month_equal_those_merged_at_once(spark, pieces):
+    draw = random.Random(5)
+    made = [(draw.choice("abcdefgh"), draw.choice(["2025-01-05", "2025-02-05", "2025-03-05", None]), draw.choice([1.0, 2.0]), f"2025-04-{draw.randint(1, 9):02d}") for _ in range(60)]
+    rows = sales(spark, *made)
+    moved = moved_sales(rows.limit(0), rows)
+    merged = latest_sales_by_month(rows, moved, pieces)
+    assert Counter(merged.collect()) == Counter(latest_sales(rows).collect())
+    shuffled_once = latest_sales_by_month(rows, moved.localCheckpoint(), pieces)._jdf.queryExecution().executedPlan().toString()
+    assert shuffled_once.count("Exchange ") == 1
+
+
 def test_nothing_to_merge(spark, workdir):
     empty = sales(spark, ("a", None, 1.0, "2025-01-01")).limit(0)
     version = history.merge_and_report(spark, Version(workdir), empty, None, "2025-01-01", ["tech"])
