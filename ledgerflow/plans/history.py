@@ -123,7 +123,8 @@ def update_gold(draft: Draft, spark: SparkSession, sources: Sequence[str]) -> Dr
     if not months:
         return draft
     silver = union_all([read_folders(spark, version.only(silver_dataset(s), months), silver_dataset(s), SILVER_SCHEMA) for s in sources])
-    version = version.replaced(GOLD, write_folders(gold_rows(silver), version, GOLD, CALENDAR_COLUMNS), months)
+    # The files of silver hold a month each, so its rows need no shuffle.
+    version = version.replaced(GOLD, write_folders(gold_rows(silver), version, GOLD, CALENDAR_COLUMNS, together=True), months)
     gold = read_folders(spark, version.only(GOLD, months), GOLD, GOLD_SCHEMA)
     for dataset, summary in SUMMARIES.items():
         version = version.replaced(dataset, write_folders(summary(gold), version, dataset, CALENDAR_COLUMNS), months)

@@ -14,6 +14,7 @@ from ledgerflow.operators.merge import latest_sales, latest_sales_by_month, move
 from ledgerflow.operators.rejects import reject_rate_alarm
 from ledgerflow.plans import history
 from ledgerflow.schema import SILVER_SCHEMA
+from ledgerflow.sources import versions
 from ledgerflow.sources.versions import PublishedMeanwhileError, Version, current_version, publish
 
 
@@ -77,6 +78,15 @@ def test_sales_merged_by_month_equal_those_merged_at_once(spark, pieces):
     assert shuffled_once.count("Exchange ") == 1
 
 
+def test_gold_is_written_without_a_shuffle(spark, workdir, monkeypatch):
+    rebalanced, shuffled = versions.rebalanced, []
+    monkeypatch.setattr(versions, "rebalanced", lambda df, columns: shuffled.append(df.columns) or rebalanced(df, columns))
+    start = history.restore_history(spark, workdir, sales(spark, ("a", "2025-01-05", 10.0, "2025-01-06"), ("u", None, 3.0, "2025-02-06")), ["tech"])
+    version = history.update_gold(history.Draft(start), spark, ["tech"]).version
+    assert history.GOLD_SCHEMA.names not in shuffled
+    assert history.read_folders(spark, version, history.GOLD, history.GOLD_SCHEMA).count() == 2
+
+
 def test_nothing_to_merge(spark, workdir):
     empty = sales(spark, ("a", None, 1.0, "2025-01-01")).limit(0)
     version = history.merge_and_report(spark, Version(workdir), empty, None, "2025-01-01", ["tech"])
