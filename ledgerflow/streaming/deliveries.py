@@ -30,9 +30,7 @@ from ledgerflow.streaming.ingest import StreamOptions
 
 def delivery_stream(spark: SparkSession, landing: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """The files of a landing folder as a stream of deliveries: arquivo, fonte, recebido_em, conteudo."""
-    reader = spark.readStream.schema("value string, fonte string, recebido_em string, arquivo string")
-    if options.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(options.max_files_per_trigger))
+    reader = spark.readStream.schema("value string, fonte string, recebido_em string, arquivo string").options(**options.limits())
     arrival = F.to_timestamp("recebido_em", ARRIVAL_FORMAT).alias("recebido_em")
     return reader.text(landing, wholetext=True).select("arquivo", "fonte", arrival, F.col("value").alias("conteudo"))
 

@@ -15,6 +15,7 @@ from ledgerflow.sources.datasets import read_dataset, with_text_columns
 from ledgerflow.schema import QUARANTINE_SCHEMA
 from ledgerflow.sources.deliveries import DELIVERY_SCHEMA, delivered_text, extra_columns
 from ledgerflow.streaming import deliveries as stream
+from ledgerflow.streaming.ingest import StreamOptions
 
 ARRIVAL = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -107,3 +108,14 @@ def test_stream_keeps_the_number_of_its_last_batch(spark, workdir):
     (row,) = stream.read_loaded(spark, f"{workdir}/lake", ["tech"], ["observacao"]).collect()
     assert (row.arquivo, row.observacao, row.destino) == ("a.csv", "a\nb", "silver")
     assert row.recebido_em.timestamp() == ARRIVAL.timestamp()
+
+
+def test_many_small_files_make_few_batches(spark, workdir):
+    rows = [("tech", "2025-03-01T12:00:00.000000Z", f"{i}.csv", HEADER + sale(i)) for i in range(12)]
+    landed = spark.createDataFrame(rows, "fonte string, recebido_em string, arquivo string, value string")
+    landed.write.partitionBy("fonte", "recebido_em", "arquivo").text(f"{workdir}/landing")
+    query = stream.start_deliveries(spark, f"{workdir}/landing", f"{workdir}/lake", f"{workdir}/checkpoint", "2025-03-02", StreamOptions(max_bytes_per_trigger=1 << 20))
+    query.awaitTermination()
+    assert query.exception() is None
+    assert stream.current_version(spark, f"{workdir}/lake").batches == {query.id: 0}
+    assert stream.read_loaded(spark, f"{workdir}/lake", ["tech"]).count() == 12
