@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.deliveries import CSV_DELIVERY_RUN_SQL
@@ -11,6 +11,8 @@ from ledgerflow.schema import CALENDAR_COLUMNS, SILVER_COLUMNS
 
 #: A sale: the source and the id it gave, as stored.
 SALE_KEY = ("fonte", "id_transacao")
+#: Size of the bitmap that tells which sales may have come again: 8 MB at most, however many come.
+SALE_BITS = 1 << 26
 
 
 def latest_sales(rows: DataFrame) -> DataFrame:
@@ -23,14 +25,43 @@ def latest_sales(rows: DataFrame) -> DataFrame:
     return rows.withColumn("posto", F.rank().over(newest)).where("posto = 1").drop("posto").distinct()
 
 
+def _sale_hash() -> Column:
+    return F.xxhash64(*SALE_KEY)
+
+
+def sales_bitmap(hashes: DataFrame) -> DataFrame:
+    """A bitmap (bloco, marcados) with the bit of each sale set whose hash is in ``hashes`` (venda)."""
+    bit = F.pmod("venda", F.lit(SALE_BITS))
+    return hashes.groupBy(F.bitmap_bucket_number(bit).alias("bloco")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("marcados"))
+
+
+def incoming_sales(incoming: DataFrame) -> DataFrame:
+    """The bitmap of the sales in ``incoming``."""
+    return sales_bitmap(incoming.select(_sale_hash().alias("venda")))
+
+
+def with_mark(rows: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """``rows`` with ``marcada``, false only where the bitmap lacks the sale.
+
+    Sales that share a bit with one of its sales are marked as well. Nothing but the bitmap is sent between tasks.
+    """
+    bit = F.pmod(_sale_hash(), F.lit(SALE_BITS))
+    placed = rows.withColumns({"bloco": F.bitmap_bucket_number(bit), "bit": F.bitmap_bit_position(bit)}).join(F.broadcast(bitmap), "bloco", "left")
+    byte = F.conv(F.hex(F.substring("marcados", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return placed.select(*rows.columns, F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False)).alias("marcada"))
+
+
 def moved_sales(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """A mark (sale, ano, mes, recebido_em) for each month with rows of a sale that has them in several, if ``incoming`` has the sale.
 
-    ``recebido_em`` is the latest of all its rows. Only keys are shuffled.
+    ``recebido_em`` is the latest of all its rows. Only hashes of sales are shuffled, and the keys of those that seem to have several months.
     """
     columns, sale, month = [*SALE_KEY, *CALENDAR_COLUMNS, "recebido_em"], Window.partitionBy(*SALE_KEY), F.struct(*CALENDAR_COLUMNS)
     rows = stored.select(*columns, F.lit(False).alias("novo")).unionByName(incoming.select(*columns, F.lit(True).alias("novo")))
-    seen = rows.withColumns({"varios": ~F.min(month).over(sale).eqNullSafe(F.max(month).over(sale)), "enviado": F.max("novo").over(sale), "ultimo": F.max("recebido_em").over(sale)})
+    number = F.coalesce(F.col("ano") * 100 + F.col("mes"), F.lit(-1))
+    months = rows.groupBy(_sale_hash().alias("venda")).agg(F.min(number).alias("primeiro"), F.max(number).alias("ultimo"))
+    several = with_mark(rows, sales_bitmap(months.where("primeiro <> ultimo"))).where("marcada")
+    seen = several.withColumns({"varios": ~F.min(month).over(sale).eqNullSafe(F.max(month).over(sale)), "enviado": F.max("novo").over(sale), "ultimo": F.max("recebido_em").over(sale)})
     return seen.where("varios and enviado").select(*SALE_KEY, *CALENDAR_COLUMNS, F.col("ultimo").alias("recebido_em")).distinct()
 
 

@@ -24,11 +24,11 @@ from ledgerflow.operators.deliveries import CSV_DELIVERY_RUN_SQL
 from ledgerflow.operators.enrich import gold_rows
 from ledgerflow.operators.gate import QUARANTINE_ROWS_SQL
 from ledgerflow.operators.ingest import union_all
-from ledgerflow.operators.merge import SILVER_MERGE_SQL, STORED_AND_FEEDS_SQL, latest_sales_by_month, latest_sales_sql, moved_sales
+from ledgerflow.operators.merge import SILVER_MERGE_SQL, STORED_AND_FEEDS_SQL, incoming_sales, latest_sales_by_month, latest_sales_sql, moved_sales, with_mark
 from ledgerflow.operators.reports import DEFAULT_COMMISSION_RATE, daily_finance, monthly_pnl
 from ledgerflow.schema import CALENDAR_COLUMNS, COMMISSIONS_SCHEMA, GOLD_SCHEMA, PNL_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from ledgerflow.sources.datasets import staged
-from ledgerflow.sources.versions import Version, partition, publish, read_folders, write_folders
+from ledgerflow.sources.versions import Version, files_by_folder, partition, publish, read_folders, write_folders
 
 QUARANTINE = "quarantine"
 GOLD = "gold_consolidated"
@@ -39,6 +39,8 @@ PNL = "gold_pnl"
 SKETCH_BITS = 16
 #: Larger months than this, in rows, are merged and written by several tasks.
 TASK_ROWS = 1_000_000
+#: A month of silver with more files than this is gathered into few when it is next merged.
+MOST_FILES = 32
 
 
 def silver_dataset(source: str) -> str:
@@ -86,16 +88,22 @@ def merge_source(draft: Draft, source: str, incoming: DataFrame) -> Draft:
 
     Only the keys of stored rows are read to find the touched months, and only these months are rewritten. A month
     that all its sales have left goes. Merging the same rows again gives the same state.
+
+    Stored rows of sales that did not come again are copied where they are read; only the others are shuffled. That leaves
+    a month with more files each time, so one with many is shuffled whole.
     """
     spark, dataset = incoming.sparkSession, silver_dataset(source)
-    stored = read_folders(spark, draft.version, dataset, SILVER_SCHEMA)
-    moved = staged(moved_sales(stored, incoming), "moved")
+    stored, sent = read_folders(spark, draft.version, dataset, SILVER_SCHEMA), staged(incoming_sales(incoming), "sent")
+    moved = staged(moved_sales(with_mark(stored, sent).where("marcada"), incoming), "moved")
     months = month_partitions(incoming) | month_partitions(moved)
     if not months:
         return draft
-    rows = read_folders(spark, draft.version.only(dataset, months), dataset, SILVER_SCHEMA).unionByName(incoming)
+    crowded = {partition(folder) for folder, files in files_by_folder(stored, dataset).items() if files > MOST_FILES}
+    crowded_rows = read_folders(spark, draft.version.only(dataset, months & crowded), dataset, SILVER_SCHEMA)
+    others = with_mark(read_folders(spark, draft.version.only(dataset, months - crowded), dataset, SILVER_SCHEMA), sent)
+    rows = union_all([crowded_rows, others.where("marcada").drop("marcada"), incoming])
     largest = rows.groupBy(*CALENDAR_COLUMNS).count().agg(F.max("count")).first()[0]
-    merged = latest_sales_by_month(rows, moved, 1 + largest // TASK_ROWS)
+    merged = latest_sales_by_month(rows, moved, 1 + largest // TASK_ROWS).unionByName(others.where("not marcada").drop("marcada"))
     folders = write_folders(merged, draft.version, dataset, CALENDAR_COLUMNS, together=True)
     return Draft(draft.version.replaced(dataset, folders, months), draft.months | months)
 

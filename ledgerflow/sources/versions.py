@@ -10,6 +10,7 @@ Replaced folders stay until someone deletes them, so readers that have started o
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
@@ -18,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerflow.sources.datasets import COMPRESSION, rebalanced
+from ledgerflow.sources.datasets import KEPT_FILES, rebalanced
 
 VERSIONS = "_versoes"
 
@@ -95,9 +96,13 @@ def write_folders(df: DataFrame, version: Version, dataset: str, partition_cols:
     """
     base = f"{version.root}/{dataset}"
     path = f"{base}/versao={uuid4().hex}"
-    (df if together else rebalanced(df, partition_cols)).write.option("compression", COMPRESSION).partitionBy(*partition_cols).parquet(path)
-    files = df.sparkSession.read.schema(df.schema).parquet(path).inputFiles()
-    return sorted({unquote(file).rpartition(f"/{dataset}/")[2].rpartition("/")[0] for file in files})
+    (df if together else rebalanced(df, partition_cols)).write.options(**KEPT_FILES).partitionBy(*partition_cols).parquet(path)
+    return sorted(files_by_folder(df.sparkSession.read.schema(df.schema).parquet(path), dataset))
+
+
+def files_by_folder(stored: DataFrame, dataset: str) -> Counter[str]:
+    """How many files each folder of a dataset has, of those that ``stored`` reads."""
+    return Counter(unquote(file).rpartition(f"/{dataset}/")[2].rpartition("/")[0] for file in stored.inputFiles())
 
 
 def read_folders(spark: SparkSession, version: Version, dataset: str, schema: T.StructType) -> DataFrame:

@@ -78,6 +78,17 @@ def test_sales_merged_by_month_equal_those_merged_at_once(spark, pieces):
     assert shuffled_once.count("Exchange ") == 1
 
 
+@pytest.mark.parametrize(("most_files", "dealt"), [(32, 3), (0, 5)])
+def test_only_sales_that_came_again_are_shuffled(spark, workdir, monkeypatch, most_files, dealt):
+    monkeypatch.setattr(history, "MOST_FILES", most_files)
+    merge, seen = history.latest_sales_by_month, []
+    start = history.restore_history(spark, workdir, sales(spark, *[(name, "2025-01-05", 10.0, "2025-01-06") for name in "abc"]), ["tech"])
+    monkeypatch.setattr(history, "latest_sales_by_month", lambda rows, *rest: seen.append(rows.count()) or merge(rows, *rest))
+    merged = history.merge_sales(start, sales(spark, ("a", "2025-01-07", 11.0, "2025-01-08"), ("d", "2025-01-07", 1.0, "2025-01-08")), None, ["tech"])
+    assert stored(spark, merged.version) == [("a", 2025, 1, 11.0), ("b", 2025, 1, 10.0), ("c", 2025, 1, 10.0), ("d", 2025, 1, 1.0)]
+    assert seen == [dealt]
+
+
 def test_gold_is_written_without_a_shuffle(spark, workdir, monkeypatch):
     rebalanced, shuffled = versions.rebalanced, []
     monkeypatch.setattr(versions, "rebalanced", lambda df, columns: shuffled.append(df.columns) or rebalanced(df, columns))
