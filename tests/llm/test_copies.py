@@ -162,6 +162,23 @@ def test_lines_with_a_common_opening_match_by_the_rest(spark):
     assert {texts[1000 + i] for i in range(150)} == {""}
 
 
+def test_a_match_does_not_depend_on_how_many_lines_open_alike(spark):
+    draw = random.Random(13)
+
+    def line(size: int) -> list[str]:
+        return ["offers", "of", "this", "week", *("".join(draw.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(size))]
+
+    rows = []
+    for i in range(5):
+        words = line(56)
+        changed = ["other" if at in (5, 9, 50, 54, 58) else word for at, word in enumerate(words)]
+        rows += [(i, " ".join(words)), (100 + i, " ".join(changed))]
+    others = [(1000 + i, " ".join(line(8 + i % 60))) for i in range(300)]
+    for docs in (rows, rows + others):
+        texts = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+        assert texts == {doc_id: "" if 100 <= doc_id < 1000 else text for doc_id, text in docs}
+
+
 def test_components_follow_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
