@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
 from ledgerflow.llm.exact_copies import chunk_store, chunks, copy_groups, drop_copies
-from ledgerflow.llm.fuzzy_lines import drop_repeated_lines, repeated_lines
+from ledgerflow.llm.fuzzy_lines import blocks_of, drop_repeated_lines, lines_of, repeated_lines, texts_of, with_keys
 from ledgerflow.llm.near_copies import drop_near_copies, near_copy_groups
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -179,6 +179,17 @@ def test_a_match_does_not_depend_on_how_many_lines_open_alike(spark):
         assert texts == {doc_id: "" if 100 <= doc_id < 1000 else text for doc_id, text in docs}
 
 
+def test_only_lines_with_another_of_their_length_are_compared(spark):
+    short, long = "offers of this week are valid until monday", " ".join(f"word{i}" for i in range(60))
+    alike = [short, short.replace("monday", "sunday"), long, long.replace("word30", "other")]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate([*alike, *alike, f"offers of this week {long} {long}", "a line that shares nothing with the others"])], "doc_id long, text string")
+    blocks = blocks_of(with_keys(lines_of(docs)).withColumn("chars", F.char_length("line")))
+    nodes = {r.line: r.node for r in lines_of(docs).collect()}
+    assert {r.node for r in blocks.collect()} == {nodes[line] for line in alike}
+    texts = texts_of(docs, blocks).collect()
+    assert sorted((r.node, r.line, len(r.words)) for r in texts) == sorted((nodes[line], line if line in alike[:2] else None, len(line.split())) for line in alike)
+
+
 def test_components_follow_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
